@@ -1,12 +1,13 @@
 """Jobs over a folder holding the ``permit_rows`` extract: cleaning steps, the five
 dimensions, the fact, the lookups and the quality findings.
 
-Each job takes ``(spark, folder)`` and returns a lazy DataFrame over the whole table.
+Each job takes ``(spark, folder)`` and returns a DataFrame over the whole table. Results
+that feed several consumers (dimension members, the star tables) are computed once into
+staged tables in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +21,20 @@ from starloom.functions.cleaning import (
 )
 from starloom.operators.dedup import distinct_members, keep_first
 from starloom.operators.keys import surrogate_keys
-from starloom.operators.lookup import fits_broadcast, lookup_attributes, lookup_key
+from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_attributes, lookup_key
 from starloom.operators.quality import (
     approx_distinct_counts,
     exact_repeats,
     null_audit,
-    row_counts,
     star_integrity,
 )
 from starloom.plans import freight
 from starloom.plans.freight import FREIGHT_MODEL
 from starloom.plans.model import DimensionSpec
-from starloom.plans.star import Star, build_dimension, build_star, clean_extract, rename_raw_columns
+from starloom.plans.etl import stage_star, staged_null_audit
+from starloom.plans.star import build_dimension, clean_extract, rename_raw_columns
 from starloom.session import scratch_path
+from starloom.sinks.staging import StagedTable, stage_table
 from starloom.sources.tables import read_table
 
 RAW_DATE_COLUMNS = {"fecha_resolucion": "FECHA_RESOLUCION", "vigencia_hasta": "VIGENCIA_HASTA",
@@ -131,36 +133,41 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, freight.DIM_TIEMPO)
 
 
-def star(spark: SparkSession, folder: str) -> Star:
-    return build_star(permit_rows(spark, folder), FREIGHT_MODEL)
+def star(spark: SparkSession, folder: str) -> dict[str, StagedTable]:
+    """The six star tables, each computed once into the shared scratch folder."""
+    return stage_star(spark, permit_rows(spark, folder), FREIGHT_MODEL)
 
 
 def fact_vehicle_permit(spark: SparkSession, folder: str) -> DataFrame:
     """Each permit row with its natural keys swapped for the five surrogate keys."""
-    return star(spark, folder).fact
+    return star(spark, folder)[FREIGHT_MODEL.fact_name].frame
 
 
 def fact_null_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count of each fact column that has nulls."""
-    return null_audit(star(spark, folder).fact, FREIGHT_MODEL.fact_columns)
+    """Null count of each fact column that has nulls (counted while the fact was written)."""
+    return staged_null_audit(spark, star(spark, folder)[FREIGHT_MODEL.fact_name])
 
 
 def star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read (SOURCE) and rows in each of the six star tables."""
-    s = star(spark, folder)
-    return row_counts({"SOURCE": permit_rows(spark, folder), **s.tables()})
+    staged = star(spark, folder)
+    source = permit_rows(spark, folder).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+        F.lit("SOURCE").alias("table_name"), "rows")
+    written = spark.createDataFrame([(n, t.rows) for n, t in staged.items()], "table_name string, rows bigint")
+    return source.unionByName(written)
 
 
 def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dense unique keys, unique natural keys and resolving fact keys, per dimension."""
-    s = star(spark, folder)
-    return star_integrity(s.dimensions, FREIGHT_MODEL.dimensions, s.fact)
+    staged = star(spark, folder)
+    dims = {n: t.frame for n, t in staged.items()}
+    return star_integrity(dims, FREIGHT_MODEL.dimensions, dims[FREIGHT_MODEL.fact_name])
 
 
 def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact joined back to its dimensions: each row's natural keys recovered."""
-    s = star(spark, folder)
-    out = s.fact
+    staged = star(spark, folder)
+    out = staged[FREIGHT_MODEL.fact_name].frame
     wanted = {
         "DIM_EMPRESA": ("RUC", "RAZON_SOCIAL"),
         "DIM_VEHICULO": ("PLACA",),
@@ -169,8 +176,8 @@ def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     }
     for name, cols in wanted.items():
         spec = FREIGHT_MODEL.dimension(name)
-        dim = s.dimensions[name].select(spec.id_col, *cols)
-        if s.broadcast.get(name):
+        dim = staged[name].frame.select(spec.id_col, *cols)
+        if staged[name].rows <= DEFAULT_MAX_BROADCAST_ROWS:
             dim = F.broadcast(dim)
         out = out.join(dim, spec.id_col, "left")
     return out.select("RUC", "RAZON_SOCIAL", "PLACA", "COMBUSTIBLE", "FECHA_RESOLUCION",
@@ -180,8 +187,9 @@ def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
 # --- lookups -------------------------------------------------------------------------
 
 def _measured_dimension(clean: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, bool]:
-    dim = build_dimension(clean, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    return dim, fits_broadcast(dim)
+    """The dimension staged once, and whether its measured size allows a broadcast."""
+    staged = stage_table(build_dimension(clean, spec), spec.name)
+    return staged.frame, staged.rows <= DEFAULT_MAX_BROADCAST_ROWS
 
 
 def _lookup(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:

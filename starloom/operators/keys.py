@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sinks.staging import stage
+
 DEFAULT_BUCKET_BITS = 20
 DEFAULT_GROUP_BITS = 22
 
@@ -46,13 +48,18 @@ def _exclusive_offsets(counts: DataFrame, id_col: str, n_col: str, group_bits: i
 
 def surrogate_keys(df: DataFrame, id_col: str, order_col: str,
                    bucket_bits: int = DEFAULT_BUCKET_BITS,
-                   group_bits: int = DEFAULT_GROUP_BITS) -> DataFrame:
+                   group_bits: int = DEFAULT_GROUP_BITS,
+                   staged: bool = True) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..N, without gaps, by ascending ``order_col``.
 
     ``order_col`` must be unique and non-null (for a dimension: each member's first
     row). ``bucket_bits`` and ``group_bits`` bound the work of any one task; tests use
-    small values to exercise many buckets.
+    small values to exercise many buckets. The input feeds both the numbering and
+    its offsets, so unless ``staged=False`` it is first written once to the shared
+    scratch folder instead of being recomputed for each branch.
     """
+    if staged:
+        df = stage(df, "keys_input")
     bucket = F.shiftright(F.col(order_col), bucket_bits)
     ranked = df.withColumn("_bkt", bucket).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bkt").orderBy(order_col))

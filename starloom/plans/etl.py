@@ -11,39 +11,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from starloom.plans.freight import FREIGHT_MODEL
 from starloom.plans.model import StarModel
 from starloom.plans.star import build_dimension, build_fact, clean_extract
 from starloom.session import scratch_path
+from starloom.sinks.staging import StagedTable, stage_table
 from starloom.sinks.loader import LoadFailedError, LoadLedger, LoadOutcome, load_report, load_star
 
 AUDIT_SCHEMA = "column_name string, null_count bigint"
 
 
-@dataclass
-class StagedTable:
-    name: str
-    frame: DataFrame
-    rows: int
-    null_counts: dict[str, int]
-
-
-def stage_table(spark: SparkSession, df: DataFrame, path: str, name: str,
-                audit_columns: tuple[str, ...] = ()) -> StagedTable:
-    """Write ``df`` once to ``path``; count its rows and the nulls of ``audit_columns`` on the way."""
-    seen = Observation(f"stage_{name}")
-    metrics = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(F.col(c).isNull()).alias(c) for c in audit_columns]
-    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
-    got = seen.get
-    return StagedTable(name, spark.read.parquet(path), int(got["_rows"]),
-                       {c: int(got[c]) for c in audit_columns})
-
-
 @dataclass
 class StarRun:
     staged: dict[str, StagedTable]
@@ -54,6 +34,12 @@ class StarRun:
         return load_report(spark, self.outcomes)
 
 
+def staged_null_audit(spark: SparkSession, table: StagedTable) -> DataFrame:
+    """Columns of a staged table with nulls, from the counts observed while staging it."""
+    return spark.createDataFrame(
+        [(c, n) for c, n in table.null_counts.items() if n > 0], AUDIT_SCHEMA)
+
+
 def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_MODEL,
                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, StagedTable]:
     """Clean ``raw`` (failing first if required columns are missing) and stage all six tables."""
@@ -61,13 +47,13 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
     root = scratch_path(spark, "star")
     staged: dict[str, StagedTable] = {}
     for spec in model.dimensions:
-        staged[spec.name] = stage_table(spark, build_dimension(clean, spec, model.order_col),
-                                        f"{root}/{spec.name}", spec.name)
+        staged[spec.name] = stage_table(build_dimension(clean, spec, model.order_col), spec.name,
+                                        path=f"{root}/{spec.name}")
     dims = {name: s.frame for name, s in staged.items()}
     broadcast = {name: s.rows <= max_broadcast_rows for name, s in staged.items()}
     fact = build_fact(clean, dims, model, broadcast)
-    staged[model.fact_name] = stage_table(spark, fact, f"{root}/{model.fact_name}", model.fact_name,
-                                          model.fact_columns)
+    staged[model.fact_name] = stage_table(fact, model.fact_name, model.fact_columns,
+                                          path=f"{root}/{model.fact_name}")
     return staged
 
 
@@ -82,9 +68,7 @@ def run_star_etl(spark: SparkSession, raw: DataFrame, warehouse, audit_path: str
     table raises :class:`LoadFailedError` once every table has been attempted.
     """
     staged = stage_star(spark, raw, model, max_broadcast_rows)
-    fact = staged[model.fact_name]
-    audit = spark.createDataFrame(
-        [(c, n) for c, n in fact.null_counts.items() if n > 0], AUDIT_SCHEMA)
+    audit = staged_null_audit(spark, staged[model.fact_name])
     if audit_path:
         audit.write.mode("errorifexists").parquet(audit_path)
     outcomes = load_star({n: s.frame for n, s in staged.items()}, warehouse, run_id, ledger)

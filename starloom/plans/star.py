@@ -1,17 +1,14 @@
 """Build a star schema from a wide extract: clean, dimensions, fact.
 
-Everything here is a lazy DataFrame plan except the size measurement of each
-dimension, which decides whether the fact may broadcast it. Dimensions are
-persisted because each feeds two consumers (its own table and the fact lookups);
-if an executor is lost, its cached blocks are recomputed from the same
-deterministic plan and yield the same keys.
+These builders return DataFrame plans; :mod:`starloom.plans.etl` materialises them
+once each (staged tables) and measures the dimensions before the fact decides
+which of them it may broadcast.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ from starloom.functions.cleaning import (
 from starloom.operators.columns import MissingColumnsError, rename_columns
 from starloom.operators.dedup import distinct_members, keep_first
 from starloom.operators.keys import surrogate_keys
-from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast, lookup_key
+from starloom.operators.lookup import lookup_key
 from starloom.plans.freight import FREIGHT_MODEL
 from starloom.plans.model import DimensionSpec, StarModel
 
@@ -88,10 +85,14 @@ def dimension_members(clean: DataFrame, spec: DimensionSpec, order_col: str = "r
 
 
 def build_dimension(clean: DataFrame, spec: DimensionSpec, order_col: str = "row_id",
-                    keep_first_row: bool = False) -> DataFrame:
-    """A dimension table: members keyed 1..N by first appearance, key column first."""
+                    keep_first_row: bool = False, staged: bool = True) -> DataFrame:
+    """A dimension table: members keyed 1..N by first appearance, key column first.
+
+    The members are staged before numbering (see :func:`surrogate_keys`); with
+    ``staged=False`` the result is a pure plan, e.g. to read its schema.
+    """
     members = dimension_members(clean, spec, order_col)
-    keyed = surrogate_keys(members, spec.id_col, "first_row")
+    keyed = surrogate_keys(members, spec.id_col, "first_row", staged=staged)
     cols = list(spec.output_columns(clean.columns)) + (["first_row"] if keep_first_row else [])
     return keyed.select(*cols)
 
@@ -117,37 +118,27 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], model: StarModel =
 
 @dataclass
 class Star:
-    """A built star: the cleaned extract, the dimensions by table name, and the fact."""
+    """A star as DataFrames: the cleaned extract, the dimensions by table name, the fact."""
 
     model: StarModel
     clean: DataFrame
     dimensions: dict[str, DataFrame]
     fact: DataFrame
-    broadcast: dict[str, bool]
 
     def tables(self) -> dict[str, DataFrame]:
         """All six tables in load order (dimensions first, then the fact)."""
         return {**{s.name: self.dimensions[s.name] for s in self.model.dimensions},
                 self.model.fact_name: self.fact}
 
-    def release(self) -> None:
-        for dim in self.dimensions.values():
-            dim.unpersist()
-
 
 def build_star(raw: DataFrame, model: StarModel = FREIGHT_MODEL,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-               clean: DataFrame | None = None) -> Star:
-    """The whole transform: clean, five dimensions, fact.
+               broadcast: dict[str, bool] | None = None, staged: bool = True) -> Star:
+    """The whole transform as plans: clean, the dimensions, the fact.
 
-    Each dimension is persisted and its size measured once; only dimensions at or
-    under ``max_broadcast_rows`` are broadcast into the fact lookups.
+    ``broadcast`` names the dimensions known to be small enough to broadcast into the
+    fact lookups; the others are joined with a shuffle.
     """
-    clean = clean if clean is not None else clean_extract(raw, model)
-    dims = {
-        spec.name: build_dimension(clean, spec, model.order_col).persist(StorageLevel.MEMORY_AND_DISK)
-        for spec in model.dimensions
-    }
-    broadcast = {name: fits_broadcast(dim, max_broadcast_rows) for name, dim in dims.items()}
-    fact = build_fact(clean, dims, model, broadcast)
-    return Star(model, clean, dims, fact, broadcast)
+    clean = clean_extract(raw, model)
+    dims = {spec.name: build_dimension(clean, spec, model.order_col, staged=staged)
+            for spec in model.dimensions}
+    return Star(model, clean, dims, build_fact(clean, dims, model, broadcast))
