@@ -51,3 +51,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the shared folder with the context."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per application).
+
+    Jobs that run Python on executors (workbook decoding, Arrow-batched UDFs) call
+    this. An installed package is left alone; a source checkout is zipped into the
+    shared checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import importlib.util
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in package_dir or importlib.util.find_spec("starloom") is None:
+        _SHIPPED.add(sc.applicationId)
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = os.path.join(local, "starloom", "py") if local.startswith("/") else tempfile.mkdtemp()
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"starloom-{sc.applicationId}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        base = os.path.dirname(package_dir)
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
