@@ -89,20 +89,21 @@ def exact_repeats(df: DataFrame, columns: Sequence[str], order_col: str = "row_i
 
 
 def approx_distinct_counts(df: DataFrame, keys: Mapping[str, tuple[Sequence[str], bool]],
-                           rsd: float = 0.01) -> DataFrame:
+                           lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimates of distinct natural keys, all in one scan.
 
-    ``keys`` maps a name to ``(columns, count_null)``. With ``count_null`` a null key is
-    a value of its own (the key is wrapped in a struct, which is never null);
-    otherwise rows with a null key are ignored.
+    ``keys`` maps a name to ``(columns, count_null)``. Each key is hashed to 64 bits
+    (a null key hashes to a value of its own) and fed to a DataSketches HLL sketch,
+    whose state is one small binary buffer per group (2**``lg_config_k`` registers,
+    about 0.8% standard error at 14). With ``count_null`` false, rows whose key has
+    a null are ignored.
     """
     aggs = []
     for name, (cols, count_null) in keys.items():
-        if count_null:
-            expr = F.struct(*cols)
-        elif len(cols) == 1:
-            expr = F.col(cols[0])
-        else:
-            expr = F.when(F.least(*[F.col(c).isNotNull() for c in cols]), F.struct(*cols))
-        aggs.append(F.approx_count_distinct(expr, rsd).cast("double").alias(name))
+        hashed = F.xxhash64(*[F.col(c) for c in cols])
+        if not count_null:
+            nulls = [F.col(c).isNull() for c in cols]
+            any_null = nulls[0] if len(nulls) == 1 else F.greatest(*nulls)
+            hashed = F.when(~any_null, hashed)
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)).cast("double").alias(name))
     return df.agg(*aggs).unpivot([], list(keys), "table_name", "approx_members")
