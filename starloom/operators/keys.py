@@ -55,7 +55,8 @@ def surrogate_keys(df: DataFrame, id_col: str, order_col: str,
                    bucket_bits: int = DEFAULT_BUCKET_BITS,
                    group_bits: int = DEFAULT_GROUP_BITS,
                    staged: bool = True,
-                   single_task_rows: int = DEFAULT_SINGLE_TASK_ROWS) -> DataFrame:
+                   single_task_rows: int = DEFAULT_SINGLE_TASK_ROWS,
+                   rows: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..N, without gaps, by ascending ``order_col``.
 
     ``order_col`` must be unique and non-null (for a dimension: each member's first
@@ -64,9 +65,14 @@ def surrogate_keys(df: DataFrame, id_col: str, order_col: str,
     its offsets, so unless ``staged=False`` it is first written once to the shared
     scratch folder instead of being recomputed for each branch; its row count,
     measured by that write, picks the method: at most ``single_task_rows`` rows are
-    numbered by one window over the staged copy, more by the bucketed scheme.
+    numbered by one window over the staged copy, more by the bucketed scheme. A
+    caller whose input is already cheap to re-read (a filter over a staged table)
+    passes its measured ``rows`` instead.
     """
-    if staged:
+    if rows is not None:
+        if rows <= single_task_rows:
+            return df.withColumn(id_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
+    elif staged:
         staged_input = stage_table(df, "keys_input")
         df = staged_input.frame
         if staged_input.rows <= single_task_rows:

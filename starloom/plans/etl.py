@@ -9,6 +9,7 @@ same write instead of a second pass. Loads then copy the staged tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from starloom.plans.freight import FREIGHT_MODEL
 from starloom.plans.model import StarModel
-from starloom.plans.star import build_dimension, build_fact, clean_extract
+from starloom.plans.star import (
+    build_dimension,
+    build_fact,
+    clean_extract,
+    key_members,
+    members_in_one_pass,
+    shares_one_pass,
+)
 from starloom.session import scratch_path
 from starloom.sinks.staging import StagedTable, stage_table
 from starloom.sinks.loader import LoadFailedError, LoadLedger, LoadOutcome, load_report, load_star
@@ -45,10 +53,25 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
     """Clean ``raw`` (failing first if required columns are missing) and stage all six tables."""
     clean = clean_extract(raw, model)
     root = scratch_path(spark, "star")
-    staged: dict[str, StagedTable] = {}
-    for spec in model.dimensions:
-        staged[spec.name] = stage_table(build_dimension(clean, spec, model.order_col), spec.name,
-                                        path=f"{root}/{spec.name}")
+
+    shared = [s for s in model.dimensions if shares_one_pass(s, clean.columns)]
+    own = [s for s in model.dimensions if not shares_one_pass(s, clean.columns)]
+
+    def stage_dimension(spec, df: DataFrame) -> StagedTable:
+        return stage_table(df, spec.name, path=f"{root}/{spec.name}")
+
+    # Distinct-tuple dimensions share one grouping-sets pass over the extract; the
+    # others (first row per key) run their own pass at the same time. Independent
+    # jobs submitted together share the cores.
+    with ThreadPoolExecutor(max_workers=len(model.dimensions) + 1) as pool:
+        together = pool.submit(members_in_one_pass, clean, shared, model.order_col)
+        futures = {spec.name: pool.submit(
+            lambda s=spec: stage_dimension(s, build_dimension(clean, s, model.order_col))) for spec in own}
+        for spec in shared:
+            members, rows = together.result()[spec.name]
+            futures[spec.name] = pool.submit(
+                lambda s=spec, m=members, n=rows: stage_dimension(s, key_members(m, s, clean.columns, n)))
+        staged: dict[str, StagedTable] = {s.name: futures[s.name].result() for s in model.dimensions}
     dims = {name: s.frame for name, s in staged.items()}
     broadcast = {name: s.rows <= max_broadcast_rows for name, s in staged.items()}
     fact = build_fact(clean, dims, model, broadcast)

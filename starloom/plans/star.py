@@ -47,7 +47,10 @@ def clean_extract(raw: DataFrame, model: StarModel = FREIGHT_MODEL) -> DataFrame
     whole numbers as bigint (a fraction fails the job). One output row per input row."""
     renamed = rename_raw_columns(raw, model)
     check_required(renamed.columns, model)
-    out = []
+    # Step 1: cell-level nulls (missing tokens, NaN, sentinels), computed once per cell.
+    # Step 2: parsing and casts read the step-1 columns. Kept as two projections, the
+    # token test is not repeated inside every branch of the date parser.
+    nulled = []
     for field in renamed.schema.fields:
         name, dtype = field.name, field.dataType
         if name in model.drop_columns:
@@ -57,14 +60,20 @@ def clean_extract(raw: DataFrame, model: StarModel = FREIGHT_MODEL) -> DataFrame
             c = null_missing_text(c)
         if name in model.sentinels:
             c = null_sentinel(c, model.sentinels[name], dtype)
+        if dtype.typeName() in ("double", "float"):
+            c = null_nan(c)
+        nulled.append(c.alias(name))
+    step1 = renamed.select(*nulled)
+    typed = []
+    for field in step1.schema.fields:
+        name, dtype = field.name, field.dataType
+        c = F.col(name)
         if name in model.date_columns:
             c = parse_date(c, dtype)
         elif name in model.integer_columns:
             c = cast_nullable_int(c, name)
-        elif dtype.typeName() in ("double", "float"):
-            c = null_nan(c)
-        out.append(c.alias(name))
-    return renamed.select(*out)
+        typed.append(c.alias(name))
+    return step1.select(*typed)
 
 
 def dimension_members(clean: DataFrame, spec: DimensionSpec, order_col: str = "row_id") -> DataFrame:
@@ -84,6 +93,57 @@ def dimension_members(clean: DataFrame, spec: DimensionSpec, order_col: str = "r
     return members
 
 
+def shares_one_pass(spec: DimensionSpec, columns: list[str]) -> bool:
+    """A dimension keyed on all its attributes: its members are plain distinct tuples."""
+    return set(spec.present_key(columns)) == set(spec.present_attributes(columns))
+
+
+def members_in_one_pass(clean: DataFrame, specs: list[DimensionSpec],
+                        order_col: str = "row_id") -> dict[str, tuple[DataFrame, int]]:
+    """Members (with ``first_row``) of several distinct-tuple dimensions from one scan.
+
+    One grouping-sets aggregation (a single scan, an Expand, partial aggregation on
+    the map side) is staged once; each dimension's members are the rows of its
+    grouping set, read back with a filter. Returns ``name -> (members, count)``,
+    the counts being observed during the staging write.
+    """
+    from starloom.sinks.staging import stage_table
+
+    columns: list[str] = []
+    for spec in specs:
+        columns += [c for c in spec.present_key(clean.columns) if c not in columns]
+    sets = [list(spec.present_key(clean.columns)) for spec in specs]
+
+    def gid(key: list[str]) -> int:
+        # grouping_id(): one bit per grouping column, first column most significant,
+        # set when the column is not part of the grouping set.
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in key)
+
+    grouped = (clean.select(order_col, *columns).groupingSets(sets, *columns)
+               .agg(F.min(order_col).alias("first_row"), F.grouping_id().alias("_set")))
+    staged = stage_table(grouped, "members")
+    counts = staged.frame.groupBy("_set").count().collect()  # one row per grouping set
+    by_set = {r["_set"]: r["count"] for r in counts}
+    out = {}
+    for spec, key in zip(specs, sets):
+        members = staged.frame.where(F.col("_set") == gid(key)).select(*key, "first_row")
+        rows = by_set.get(gid(key), 0)
+        if spec.drop_null:
+            members = members.dropna(how="any", subset=key)
+            rows = None
+        for d in spec.derived:
+            members = members.withColumn(d.name, d.compute(F.col(d.source)))
+        out[spec.name] = (members, rows)
+    return out
+
+
+def key_members(members: DataFrame, spec: DimensionSpec, columns: list[str],
+                rows: int | None = None) -> DataFrame:
+    """Number members 1..N by first appearance and project the dimension's columns."""
+    keyed = surrogate_keys(members, spec.id_col, "first_row", rows=rows)
+    return keyed.select(*spec.output_columns(columns))
+
+
 def build_dimension(clean: DataFrame, spec: DimensionSpec, order_col: str = "row_id",
                     keep_first_row: bool = False, staged: bool = True) -> DataFrame:
     """A dimension table: members keyed 1..N by first appearance, key column first.
