@@ -90,13 +90,19 @@ def format_date(col: Column | str) -> Column:
     return F.date_format(_as_column(col), "yyyy-MM-dd")
 
 
-def cast_nullable_int(col: Column | str, name: str = "value") -> Column:
+def cast_nullable_int(col: Column | str, name: str = "value",
+                      data_type: T.DataType | None = None) -> Column:
     """Lossless cast to a nullable 64-bit integer.
 
     Null and NaN give null and ``2015.0`` gives 2015, but a fractional value fails
-    the whole job: a silent truncation would corrupt keys downstream.
+    the whole job: a silent truncation would corrupt keys downstream. Text is read
+    as a number first (``'2015.0'`` is 2015; ``'abc'`` fails under ANSI mode).
     """
     c = _as_column(col)
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return c.cast("long")
+    if isinstance(data_type, T.StringType):
+        c = c.cast("double")
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("long"))
         .when(c != F.floor(c), F.raise_error(F.concat(F.lit(f"{name}: fractional value "), c.cast("string"))))

@@ -71,7 +71,7 @@ def clean_extract(raw: DataFrame, model: StarModel = FREIGHT_MODEL) -> DataFrame
         if name in model.date_columns:
             c = parse_date(c, dtype)
         elif name in model.integer_columns:
-            c = cast_nullable_int(c, name)
+            c = cast_nullable_int(c, name, dtype)
         typed.append(c.alias(name))
     return step1.select(*typed)
 
