@@ -21,7 +21,7 @@ from starloom.functions.cleaning import (
 )
 from starloom.operators.dedup import distinct_members, keep_first
 from starloom.operators.keys import surrogate_keys
-from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_attributes, lookup_key
+from starloom.operators.lookup import lookup_attributes, lookup_key, may_broadcast
 from starloom.operators.quality import (
     approx_distinct_counts,
     exact_repeats,
@@ -44,7 +44,9 @@ RAW_INTEGER_COLUMNS = {"anio_fab": "ANIO_FAB", "n_ejes": "N_EJES", "n_asientos":
 
 
 def permit_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "permit_rows")
+    """The extract's sheet rows; a small extract read in too few tasks is spread over
+    the cores, since cleaning it is the costly per-row work."""
+    return read_table(spark, folder, "permit_rows", spread_small=True)
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +179,7 @@ def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     for name, cols in wanted.items():
         spec = FREIGHT_MODEL.dimension(name)
         dim = staged[name].frame.select(spec.id_col, *cols)
-        if staged[name].rows <= DEFAULT_MAX_BROADCAST_ROWS:
+        if may_broadcast(staged[name].rows, staged[name].frame.schema):
             dim = F.broadcast(dim)
         out = out.join(dim, spec.id_col, "left")
     return out.select("RUC", "RAZON_SOCIAL", "PLACA", "COMBUSTIBLE", "FECHA_RESOLUCION",
@@ -189,7 +191,7 @@ def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
 def _measured_dimension(clean: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, bool]:
     """The dimension staged once, and whether its measured size allows a broadcast."""
     staged = stage_table(build_dimension(clean, spec), spec.name)
-    return staged.frame, staged.rows <= DEFAULT_MAX_BROADCAST_ROWS
+    return staged.frame, may_broadcast(staged.rows, staged.frame.schema)
 
 
 def _lookup(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:

@@ -5,7 +5,7 @@ null would lose their member. Conditions here use ``<=>`` (``eqNullSafe``), whic
 Spark still plans as a hash or sort-merge equi-join.
 
 Join strategy: a dimension is broadcast only after its row count has been measured
-and found under a bound (see :func:`fits_broadcast`); otherwise the join shuffles
+and found under a bound (see :func:`may_broadcast`); otherwise the join shuffles
 both sides and AQE splits skewed partitions (a carrier or a null key holding a
 large share of rows) across several tasks.
 """
@@ -16,18 +16,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Upper bound on the rows of a dimension that may be broadcast to every executor.
+# Bounds on a dimension that may be broadcast to every executor: its measured row
+# count, and that count times a conservative width estimated from its schema.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+_FIELD_BYTES = {"long": 8, "double": 8, "integer": 4, "date": 4, "timestamp": 8, "boolean": 1}
 
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (measured, not estimated).
 
-    Counting stops early through ``limit``; callers should persist or checkpoint
-    ``dim`` first so the measurement is not recomputed by the join.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
+def estimated_row_bytes(schema: T.StructType, text_bytes: int = 64) -> int:
+    """A generous per-row size for a schema (text counted at ``text_bytes``)."""
+    return 16 + sum(_FIELD_BYTES.get(f.dataType.typeName(), text_bytes) for f in schema.fields)
+
+
+def may_broadcast(rows: int, schema: T.StructType, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table of ``rows`` measured rows may be broadcast."""
+    return rows <= max_rows and rows * estimated_row_bytes(schema) <= max_bytes
 
 
 def _right_side(dim: DataFrame, on: Sequence[str], keep: Sequence[str], broadcast: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
+from starloom.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, may_broadcast
 from starloom.plans.freight import FREIGHT_MODEL
 from starloom.plans.model import StarModel
 from starloom.plans.star import (
@@ -73,7 +73,8 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
                 lambda s=spec, m=members, n=rows: stage_dimension(s, key_members(m, s, clean.columns, n)))
         staged: dict[str, StagedTable] = {s.name: futures[s.name].result() for s in model.dimensions}
     dims = {name: s.frame for name, s in staged.items()}
-    broadcast = {name: s.rows <= max_broadcast_rows for name, s in staged.items()}
+    broadcast = {name: may_broadcast(s.rows, s.frame.schema, max_broadcast_rows)
+                 for name, s in staged.items()}
     fact = build_fact(clean, dims, model, broadcast)
     staged[model.fact_name] = stage_table(fact, model.fact_name, model.fact_columns,
                                           path=f"{root}/{model.fact_name}")

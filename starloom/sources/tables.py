@@ -23,6 +23,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``folder``. Column pruning and filters reach the scan."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool = False) -> DataFrame:
+    """Read table ``name`` of ``folder``. Column pruning and filters reach the scan.
+
+    ``spread_small`` spreads a scan of too few tasks (see :func:`spread`); worth it
+    only for tables with heavy per-row work, such as cleaning an extract.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_small else df
