@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.cleaning import (
     cast_nullable_int,
@@ -176,6 +177,23 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], model: StarModel =
     return fact.select(*model.fact_columns)
 
 
+def star_table_schemas(clean_schema: T.StructType, model: StarModel = FREIGHT_MODEL) -> dict[str, T.StructType]:
+    """Warehouse schemas of the star's tables, in load order, from the cleaned column types
+    alone (no plan is built): surrogate keys are bigint, attributes keep their types."""
+    types = {f.name: f.dataType for f in clean_schema.fields}
+    columns = list(types)
+    out = {}
+    for spec in model.dimensions:
+        fields = [T.StructField(spec.id_col, T.LongType(), False)]
+        fields += [T.StructField(a, types[a], True) for a in spec.present_attributes(columns)]
+        fields += [T.StructField(d.name, T.LongType(), True) for d in spec.derived]
+        out[spec.name] = T.StructType(fields)
+    out[model.fact_name] = T.StructType(
+        [T.StructField(k, T.LongType(), True) for k in model.fact_keys]
+        + [T.StructField(a, types[a], True) for a in model.fact_attributes])
+    return out
+
+
 @dataclass
 class Star:
     """A star as DataFrames: the cleaned extract, the dimensions by table name, the fact."""

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from starloom.operators.columns import MissingColumnsError, rename_columns
 from starloom.plans.etl import stage_star
-from starloom.plans.star import build_star, clean_extract
+from starloom.plans.star import build_star, clean_extract, star_table_schemas
 from starloom.sinks.delimited import delimited_lines, read_delimited
 
 COLUMNS = ("row_id long, ruc string, razon_social string, placa string, anio_fab double, n_chasis string, "
@@ -199,8 +199,8 @@ def test_all_null_fuel_is_an_empty_dimension_and_the_fact_still_loads(spark, scr
 
     raw = spark.createDataFrame([r[:10] + (None,) + r[11:] for r in ROWS], COLUMNS)
     warehouse = FolderWarehouse(spark, f"{scratch}/wh")
-    for name, df in build_star(raw, staged=False).tables().items():
-        warehouse.create_table(name, df.schema)
+    for name, schema in star_table_schemas(clean_extract(raw).schema).items():
+        warehouse.create_table(name, schema)
     run = run_star_etl(spark, raw, warehouse)
     report = {o.table_name: o for o in run.outcomes}
     assert not report["DIM_COMBUSTIBLE"].loaded and report["DIM_COMBUSTIBLE"].rows == 0
