@@ -95,7 +95,8 @@ def run_star_etl(spark: SparkSession, raw: DataFrame, warehouse, audit_path: str
     audit = staged_null_audit(spark, staged[model.fact_name])
     if audit_path:
         audit.write.mode("errorifexists").parquet(audit_path)
-    outcomes = load_star({n: s.frame for n, s in staged.items()}, warehouse, run_id, ledger)
+    outcomes = load_star({n: s.frame for n, s in staged.items()}, warehouse, run_id, ledger,
+                         row_counts={n: s.rows for n, s in staged.items()})
     if strict and any(not o.loaded and not o.skipped_as_committed for o in outcomes):
         raise LoadFailedError(outcomes)
     return StarRun(staged, outcomes, audit)

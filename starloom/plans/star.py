@@ -122,9 +122,9 @@ def members_in_one_pass(clean: DataFrame, specs: list[DimensionSpec],
 
     grouped = (clean.select(order_col, *columns).groupingSets(sets, *columns)
                .agg(F.min(order_col).alias("first_row"), F.grouping_id().alias("_set")))
-    staged = stage_table(grouped, "members")
-    counts = staged.frame.groupBy("_set").count().collect()  # one row per grouping set
-    by_set = {r["_set"]: r["count"] for r in counts}
+    staged = stage_table(grouped, "members", metrics={
+        str(gid(key)): F.count_if(F.col("_set") == gid(key)) for key in sets})
+    by_set = {int(k): v for k, v in staged.metrics.items()}
     out = {}
     for spec, key in zip(specs, sets):
         members = staged.frame.where(F.col("_set") == gid(key)).select(*key, "first_row")

@@ -10,9 +10,9 @@ rebuild from the source, and the planner sees the real size of what it reads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.session import scratch_path
@@ -25,20 +25,26 @@ class StagedTable:
     rows: int
     null_counts: dict[str, int]
     path: str
+    metrics: dict[str, int] = field(default_factory=dict)
 
 
 def stage_table(df: DataFrame, name: str, audit_columns: tuple[str, ...] = (),
-                path: str | None = None) -> StagedTable:
-    """Write ``df`` once; count its rows and the nulls of ``audit_columns`` on the way."""
+                path: str | None = None, metrics: dict[str, Column] | None = None) -> StagedTable:
+    """Write ``df`` once; count its rows, the nulls of ``audit_columns`` and any extra
+    ``metrics`` (aggregate columns) on the way. The copy is read back with the known
+    schema, so no footer-reading job is needed."""
     spark = df.sparkSession
     path = path or scratch_path(spark, name)
     seen = Observation(f"stage_{name}_{abs(hash(path))}")
-    metrics = [F.count(F.lit(1)).alias("_rows")] + [
+    observed = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(F.col(c).isNull()).alias(c) for c in audit_columns]
-    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+    observed += [m.alias(f"_m_{k}") for k, m in (metrics or {}).items()]
+    df.observe(seen, *observed).write.mode("errorifexists").parquet(path)
     got = seen.get
-    return StagedTable(name, spark.read.parquet(path), int(got["_rows"]),
-                       {c: int(got[c]) for c in audit_columns}, path)
+    table = StagedTable(name, spark.read.schema(df.schema).parquet(path), int(got["_rows"]),
+                        {c: int(got[c]) for c in audit_columns}, path)
+    table.metrics = {k: int(got[f"_m_{k}"] or 0) for k in (metrics or {})}
+    return table
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
