@@ -31,6 +31,7 @@ def motorised(df: DataFrame) -> F.Column:
 
 
 def fit_fuel_model(clean: DataFrame) -> BackoffModel:
+    """Most frequent fuel per evidence level, learned from the rows that state one."""
     train = clean.where(F.col("COMBUSTIBLE").isNotNull()).withColumn("FUEL", fuel_label(F.col("COMBUSTIBLE")))
     return fit_backoff(train, "FUEL", FUEL_LEVELS)
 
@@ -45,4 +46,5 @@ def propose_missing_fuel(clean: DataFrame) -> DataFrame:
 
 
 def impute_missing_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed fuel for every motorised permit row of ``folder`` that has none."""
     return propose_missing_fuel(clean_rows(spark, folder))

@@ -41,10 +41,12 @@ def vehicle_clusters(vehicles: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def company_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Company members grouped into carriers (smallest member id names the cluster)."""
     ship_package(spark)
     return company_clusters(build_dimension(clean_rows(spark, folder), freight.DIM_EMPRESA))
 
 
 def vehicle_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle members with a plate grouped into physical vehicles."""
     clean = clean_rows(spark, folder)
     return vehicle_clusters(build_dimension(clean, freight.DIM_VEHICULO), clean)

@@ -50,6 +50,7 @@ def permit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract cleaned and typed (see :func:`starloom.plans.star.clean_extract`)."""
     return clean_extract(permit_rows(spark, folder), FREIGHT_MODEL)
 
 
@@ -203,18 +204,22 @@ def _lookup(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
 
 
 def lookup_company_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's company key, matched null-safely on tax id and name."""
     return _lookup(spark, folder, freight.DIM_EMPRESA)
 
 
 def lookup_specs_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's specs key, matched null-safely on the spec columns."""
     return _lookup(spark, folder, freight.DIM_CARACTERISTICAS_TECNICAS)
 
 
 def lookup_fuel_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's fuel key; a row without fuel keeps a null key."""
     return _lookup(spark, folder, freight.DIM_COMBUSTIBLE)
 
 
 def lookup_time_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's time key, matched null-safely on the three dates."""
     return _lookup(spark, folder, freight.DIM_TIEMPO)
 
 
