@@ -6,6 +6,10 @@ table and the fact lookups) would otherwise be recomputed per branch. Staging
 writes it once as Parquet, counts its rows (and optional null counts) during that
 same write, and reads it back: lineage is cut, so a lost executor never triggers a
 rebuild from the source, and the planner sees the real size of what it reads.
+
+The counts are observed by the write's own result stage (``DataFrame.observe``):
+Spark applies each result task's metrics once, so a retried task after a lost
+executor does not count its rows twice.
 """
 
 from __future__ import annotations
