@@ -29,6 +29,12 @@ def read_query(spark: SparkSession, url: str, query: str, properties: dict[str,
     return reader.load()
 
 
+def read_jdbc(spark: SparkSession, url: str, query: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Rows of ``query`` run inside the database reached at ``url`` (driver, user, ...
+    in ``options``)."""
+    return read_query(spark, url, query, options)
+
+
 def read_table_parallel(spark: SparkSession, url: str, table: str, partition_column: str,
                         num_partitions: int, properties: dict[str, str] | None = None,
                         schema: T.StructType | None = None, fetch_size: int = 10_000) -> DataFrame:
