@@ -87,12 +87,14 @@ def check_target_tables(tables: DataFrame, columns: DataFrame,
         .select("table_catalog", F.explode(spec).alias("t"))
         .select("table_catalog", "t.table_name", "t.expected")
     )
+    names = list(expected)
     present = (
-        base_tables(tables, schema).select("table_catalog", "table_name").distinct()
+        base_tables(tables, schema).where(F.col("table_name").isin(names))
+        .select("table_catalog", "table_name").distinct()
         .withColumn("present", F.lit(True))
     )
     have = (
-        columns.where(F.col("table_schema") == schema)
+        columns.where((F.col("table_schema") == schema) & F.col("table_name").isin(names))
         .groupBy("table_catalog", "table_name")
         .agg(F.collect_set("column_name").alias("_have"))
     )
