@@ -25,3 +25,24 @@ def test_keys_rank_the_order_column(spark, partitions, single_task_rows):
 def test_empty_input_gives_no_keys(spark):
     df = spark.createDataFrame([], "first_row long")
     assert surrogate_keys(df, "id", "first_row", single_task_rows=0).count() == 0
+
+
+@pytest.mark.parametrize("name", ["dim_company", "dim_vehicle", "dim_time"])
+def test_bucketed_numbering_on_the_extract(spark, data_root, name):
+    """The numbering large member sets get (tiny buckets, many levels) on real members."""
+    from starloom.jobs import permits, permits_sql
+    from starloom.plans import freight
+    from starloom.plans.star import dimension_members
+    from tests.compare import assert_same
+
+    spec = {"dim_company": freight.DIM_EMPRESA, "dim_vehicle": freight.DIM_VEHICULO,
+            "dim_time": freight.DIM_TIEMPO}[name]
+    folder = data_root / "sf0.01"
+    clean = permits.clean_rows(spark, str(folder))
+    members = dimension_members(clean, spec)
+    keyed = surrogate_keys(members, spec.id_col, "first_row", bucket_bits=6, group_bits=5,
+                           single_task_rows=0)
+    dim = keyed.select(*spec.output_columns(clean.columns))
+    sql = getattr(permits_sql, {"dim_company": "DIM_COMPANY_SQL", "dim_vehicle": "DIM_VEHICLE_SQL",
+                                "dim_time": "DIM_TIME_SQL"}[name])
+    assert assert_same(dim, folder, sql, ("permit_rows",)) > 0
