@@ -43,14 +43,24 @@ def _right_side(dim: DataFrame, on: Sequence[str], keep: Sequence[str], broadcas
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, on: Sequence[str], id_col: str,
-               broadcast: bool = False) -> DataFrame:
+               broadcast: bool = False, salt: int = 1) -> DataFrame:
     """Attach ``dim[id_col]`` to each row of ``df`` matching on ``on``, null equal to null.
 
     A left join: a row without a member keeps a null key; as ``dim`` is unique on
     ``on``, no row is lost or doubled.
+
+    ``salt`` > 1 (shuffle joins only) splits every key over ``salt`` tasks: each row
+    takes a salt from a hash of its own values (the same on any recomputation) and
+    the dimension is replicated once per salt, so a key held by a large share of the
+    rows is joined by ``salt`` tasks instead of one.
     """
     right = _right_side(dim, on, [id_col], broadcast)
     cond = [F.col(c).eqNullSafe(F.col(f"_lk{i}")) for i, c in enumerate(on)]
+    if salt > 1 and not broadcast:
+        left = df.withColumn("_salt_l", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
+        right = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+        joined = left.join(right, cond + [F.col("_salt_l") == F.col("_salt_r")], "left")
+        return joined.drop("_salt_l", "_salt_r", *[f"_lk{i}" for i in range(len(on))])
     return df.join(right, cond, "left").drop(*[f"_lk{i}" for i in range(len(on))])
 
 

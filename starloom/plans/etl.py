@@ -49,8 +49,12 @@ def staged_null_audit(spark: SparkSession, table: StagedTable) -> DataFrame:
 
 
 def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_MODEL,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, StagedTable]:
-    """Clean ``raw`` (failing first if required columns are missing) and stage all six tables."""
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, salt: int = 1) -> dict[str, StagedTable]:
+    """Clean ``raw`` (failing first if required columns are missing) and stage all six tables.
+
+    ``salt`` > 1 splits each key of a dimension too large to broadcast over that many
+    tasks in the fact lookups (for extracts where one key holds a large share of rows).
+    """
     clean = clean_extract(raw, model)
     root = scratch_path(spark, "star")
 
@@ -75,7 +79,7 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
     dims = {name: s.frame for name, s in staged.items()}
     broadcast = {name: may_broadcast(s.rows, s.frame.schema, max_broadcast_rows)
                  for name, s in staged.items()}
-    fact = build_fact(clean, dims, model, broadcast)
+    fact = build_fact(clean, dims, model, broadcast, salt)
     staged[model.fact_name] = stage_table(fact, model.fact_name, model.fact_columns,
                                           path=f"{root}/{model.fact_name}")
     return staged
@@ -84,14 +88,14 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
 def run_star_etl(spark: SparkSession, raw: DataFrame, warehouse, audit_path: str | None = None,
                  model: StarModel = FREIGHT_MODEL, run_id: str | None = None,
                  ledger: LoadLedger | None = None, strict: bool = False,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> StarRun:
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, salt: int = 1) -> StarRun:
     """Build the star from ``raw`` and append its six tables to ``warehouse`` in load order.
 
     The fact's null audit (columns with at least one null) is written to
     ``audit_path`` when given; it never blocks the load. With ``strict`` a failed
     table raises :class:`LoadFailedError` once every table has been attempted.
     """
-    staged = stage_star(spark, raw, model, max_broadcast_rows)
+    staged = stage_star(spark, raw, model, max_broadcast_rows, salt)
     audit = staged_null_audit(spark, staged[model.fact_name])
     if audit_path:
         audit.write.mode("errorifexists").parquet(audit_path)

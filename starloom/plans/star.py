@@ -159,11 +159,12 @@ def build_dimension(clean: DataFrame, spec: DimensionSpec, order_col: str = "row
 
 
 def build_fact(clean: DataFrame, dims: dict[str, DataFrame], model: StarModel = FREIGHT_MODEL,
-               broadcast: dict[str, bool] | None = None) -> DataFrame:
+               broadcast: dict[str, bool] | None = None, salt: int = 1) -> DataFrame:
     """One fact row per clean row: natural keys swapped for surrogate keys.
 
     Broadcast lookups run first, so the natural-key columns they consume are dropped
-    before any shuffle; the remaining lookups shuffle the narrowed rows.
+    before any shuffle; the remaining lookups shuffle the narrowed rows (split over
+    ``salt`` tasks per key when ``salt`` > 1, besides AQE's own skew splitting).
     """
     broadcast = broadcast or {}
     specs = sorted(model.dimensions, key=lambda s: not broadcast.get(s.name, False))
@@ -171,7 +172,7 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], model: StarModel =
     fact = clean.select(*sorted(needed), *model.fact_attributes)
     for spec in specs:
         key = list(spec.present_key(clean.columns))
-        fact = lookup_key(fact, dims[spec.name], key, spec.id_col, broadcast.get(spec.name, False))
+        fact = lookup_key(fact, dims[spec.name], key, spec.id_col, broadcast.get(spec.name, False), salt)
         still_needed = {k for s in specs[specs.index(spec) + 1:] for k in s.present_key(clean.columns)}
         fact = fact.drop(*[k for k in key if k not in still_needed])
     return fact.select(*model.fact_columns)

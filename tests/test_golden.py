@@ -206,3 +206,13 @@ def test_all_null_fuel_is_an_empty_dimension_and_the_fact_still_loads(spark, scr
     assert not report["DIM_COMBUSTIBLE"].loaded and report["DIM_COMBUSTIBLE"].rows == 0
     assert report["HECHO_VEHICULO_CARGA"].loaded and report["HECHO_VEHICULO_CARGA"].rows == 7
     assert warehouse.row_count("DIM_COMBUSTIBLE") == 0
+
+
+def test_salted_shuffle_lookups_give_the_same_fact(spark, star):
+    from starloom.plans.etl import stage_star as stage
+
+    raw = spark.createDataFrame(ROWS * 3, COLUMNS)
+    plain = stage(spark, raw, max_broadcast_rows=0)["HECHO_VEHICULO_CARGA"].frame
+    salted = stage(spark, raw, max_broadcast_rows=0, salt=4)["HECHO_VEHICULO_CARGA"].frame
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.count() == 21
