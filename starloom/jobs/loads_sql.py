@@ -5,7 +5,7 @@ quoted (inner quotes doubled) only when it holds a tab, a quote, CR or LF, dates
 yyyy-MM-dd, numbers as plain decimals.
 """
 
-from starloom.jobs.permits_sql import _STAR
+from starloom.jobs.permits_sql import STAR_CTES
 
 
 def _text(c: str) -> str:
@@ -27,7 +27,7 @@ def _line(table: str, source: str, fields: list[tuple[str, str]]) -> str:
     return f"SELECT '{table}' AS table_name, {parts} AS line FROM {source}"
 
 
-STAR_EXPORT_TSV_SQL = f"WITH {_STAR} " + " UNION ALL ".join([
+STAR_EXPORT_TSV_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join([
     _line("DIM_EMPRESA", "dim_company", [("ID_EMPRESA", "n"), ("RUC", "t"), ("RAZON_SOCIAL", "t")]),
     _line("DIM_VEHICULO", "dim_vehicle", [("ID_VEHICULO", "n"), ("PLACA", "t"), ("ANIO_FAB", "n"),
                                           ("N_CHASIS", "t"), ("N_MOTOR", "t"), ("MARCA", "t"),

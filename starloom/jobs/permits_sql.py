@@ -12,7 +12,8 @@ from __future__ import annotations
 _TOKENS = "('', 'N/A', 'NULL', 'nan', '#N/A', 'NA', 'NaN', 'None', 'n/a', 'null', '<NA>', '#NA', '#N/A N/A')"
 
 
-def _text(col: str) -> str:
+def missing_to_null_sql(col: str) -> str:
+    """SQL: the text cell, or NULL when it is a missing token."""
     return f"CASE WHEN {col} IN {_TOKENS} THEN NULL ELSE {col} END"
 
 
@@ -29,7 +30,8 @@ def _int(col: str) -> str:
     return f"CAST(CASE WHEN {_is_nan(col)} THEN NULL ELSE {col} END AS BIGINT)"
 
 
-def _date(x: str) -> str:
+def date_sql(x: str) -> str:
+    """SQL: the text parsed by the accepted date layouts, NULL when none gives a real date."""
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}([.]0)?') "
         f"THEN CAST(try_strptime(substr({x}, 1, 8), '%Y%m%d') AS DATE) "
@@ -48,17 +50,17 @@ def _no_sentinel(x: str) -> str:
 
 CLEAN_PERMIT_ROWS_SQL = f"""
 SELECT row_id,
-  {_text('ruc')} AS RUC, {_text('razon_social')} AS RAZON_SOCIAL, {_text('placa')} AS PLACA,
-  {_int('anio_fab')} AS ANIO_FAB, {_text('n_chasis')} AS N_CHASIS, {_text('n_motor')} AS N_MOTOR,
-  {_text('marca')} AS MARCA, {_text('tipo_servicio')} AS SERVICIO, {_text('clase')} AS CLASE,
-  {_text('combustible')} AS COMBUSTIBLE,
-  {_date(_text('fecha_resolucion'))} AS FECHA_RESOLUCION,
-  {_date(_no_sentinel(_text('vigencia_hasta')))} AS VIGENCIA_HASTA,
-  {_date(_text('fecha_de_corte'))} AS FECHA_CORTE,
+  {missing_to_null_sql('ruc')} AS RUC, {missing_to_null_sql('razon_social')} AS RAZON_SOCIAL, {missing_to_null_sql('placa')} AS PLACA,
+  {_int('anio_fab')} AS ANIO_FAB, {missing_to_null_sql('n_chasis')} AS N_CHASIS, {missing_to_null_sql('n_motor')} AS N_MOTOR,
+  {missing_to_null_sql('marca')} AS MARCA, {missing_to_null_sql('tipo_servicio')} AS SERVICIO, {missing_to_null_sql('clase')} AS CLASE,
+  {missing_to_null_sql('combustible')} AS COMBUSTIBLE,
+  {date_sql(missing_to_null_sql('fecha_resolucion'))} AS FECHA_RESOLUCION,
+  {date_sql(_no_sentinel(missing_to_null_sql('vigencia_hasta')))} AS VIGENCIA_HASTA,
+  {date_sql(missing_to_null_sql('fecha_de_corte'))} AS FECHA_CORTE,
   {_int('n_ejes')} AS N_EJES, {_int('n_asientos')} AS N_ASIENTOS, {_int('n_llantas')} AS N_LLANTAS,
   {_num('carga_util')} AS CARGA_UTIL, {_num('p_seco')} AS P_SECO, {_num('p_bruto')} AS P_BRUTO,
   {_num('largo')} AS LARGO, {_num('ancho')} AS ANCHO, {_num('alto')} AS ALTO,
-  {_text('motivo_habilitac')} AS PERMISO_OPER
+  {missing_to_null_sql('motivo_habilitac')} AS PERMISO_OPER
 FROM permit_rows
 """
 
@@ -78,8 +80,8 @@ SELECT row_id, {_no_sentinel('vigencia_hasta')} AS VIGENCIA_HASTA FROM permit_ro
 """
 
 PARSE_PERMIT_DATES_SQL = f"""
-SELECT row_id, {_date('fecha_resolucion')} AS FECHA_RESOLUCION,
-  {_date('vigencia_hasta')} AS VIGENCIA_HASTA, {_date('fecha_de_corte')} AS FECHA_CORTE
+SELECT row_id, {date_sql('fecha_resolucion')} AS FECHA_RESOLUCION,
+  {date_sql('vigencia_hasta')} AS VIGENCIA_HASTA, {date_sql('fecha_de_corte')} AS FECHA_CORTE
 FROM permit_rows
 """
 
@@ -89,8 +91,9 @@ SELECT row_id, {_int('anio_fab')} AS ANIO_FAB, {_int('n_ejes')} AS N_EJES,
 FROM permit_rows
 """
 
-# The five dimensions and the fact, as common table expressions over the clean rows.
-_STAR = f"""
+# The five dimensions and the fact, as common table expressions over the clean rows
+# (clean, dim_company, dim_vehicle, dim_specs, dim_fuel, dim_time, keyed, fact).
+STAR_CTES = f"""
 clean AS ({CLEAN_PERMIT_ROWS_SQL}),
 dim_company AS (
   SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS ID_EMPRESA, RUC, RAZON_SOCIAL
@@ -138,38 +141,38 @@ fact AS (
 """
 
 FORMAT_PERMIT_DATES_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT row_id, strftime(FECHA_RESOLUCION, '%Y-%m-%d') AS FECHA_RESOLUCION,
   strftime(VIGENCIA_HASTA, '%Y-%m-%d') AS VIGENCIA_HASTA, strftime(FECHA_CORTE, '%Y-%m-%d') AS FECHA_CORTE
 FROM clean
 """
 
 SNAPSHOT_YEAR_MONTH_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT row_id, CAST(year(FECHA_CORTE) AS BIGINT) AS ANIO, CAST(month(FECHA_CORTE) AS BIGINT) AS MES
 FROM clean
 """
 
-DIM_COMPANY_SQL = f"WITH {_STAR} SELECT * FROM dim_company"
-DIM_VEHICLE_SQL = f"WITH {_STAR} SELECT * FROM dim_vehicle"
-DIM_SPECS_SQL = f"WITH {_STAR} SELECT * FROM dim_specs"
-DIM_FUEL_SQL = f"WITH {_STAR} SELECT * FROM dim_fuel"
-DIM_TIME_SQL = f"WITH {_STAR} SELECT * FROM dim_time"
-FACT_VEHICLE_PERMIT_SQL = f"WITH {_STAR} SELECT * FROM fact"
+DIM_COMPANY_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_company"
+DIM_VEHICLE_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_vehicle"
+DIM_SPECS_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_specs"
+DIM_FUEL_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_fuel"
+DIM_TIME_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_time"
+FACT_VEHICLE_PERMIT_SQL = f"WITH {STAR_CTES} SELECT * FROM fact"
 
-LOOKUP_COMPANY_KEY_SQL = f"WITH {_STAR} SELECT row_id, ID_EMPRESA FROM keyed"
-LOOKUP_SPECS_KEY_SQL = f"WITH {_STAR} SELECT row_id, ID_CARACTERISTICAS_TECNICAS FROM keyed"
-LOOKUP_FUEL_KEY_SQL = f"WITH {_STAR} SELECT row_id, ID_COMBUSTIBLE FROM keyed"
-LOOKUP_TIME_KEY_SQL = f"WITH {_STAR} SELECT row_id, ID_TIEMPO FROM keyed"
+LOOKUP_COMPANY_KEY_SQL = f"WITH {STAR_CTES} SELECT row_id, ID_EMPRESA FROM keyed"
+LOOKUP_SPECS_KEY_SQL = f"WITH {STAR_CTES} SELECT row_id, ID_CARACTERISTICAS_TECNICAS FROM keyed"
+LOOKUP_FUEL_KEY_SQL = f"WITH {STAR_CTES} SELECT row_id, ID_COMBUSTIBLE FROM keyed"
+LOOKUP_TIME_KEY_SQL = f"WITH {STAR_CTES} SELECT row_id, ID_TIEMPO FROM keyed"
 
 LOOKUP_VEHICLE_ATTRIBUTES_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT c.row_id, v.ID_VEHICULO, c.ANIO_FAB, c.MARCA, v.ANIO_FAB AS ANIO_FAB_y, v.MARCA AS MARCA_y
 FROM clean c LEFT JOIN dim_vehicle v ON c.PLACA IS NOT DISTINCT FROM v.PLACA
 """
 
 FACT_NULL_AUDIT_SQL = f"""
-WITH {_STAR},
+WITH {STAR_CTES},
 counts AS (
   SELECT 'ID_TIEMPO' AS column_name, count(*) FILTER (WHERE ID_TIEMPO IS NULL) AS null_count FROM fact
   UNION ALL SELECT 'ID_EMPRESA', count(*) FILTER (WHERE ID_EMPRESA IS NULL) FROM fact
@@ -182,7 +185,7 @@ SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM counts WHERE n
 """
 
 STAR_ROW_COUNTS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT 'SOURCE' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM permit_rows
 UNION ALL SELECT 'DIM_EMPRESA', count(*) FROM dim_company
 UNION ALL SELECT 'DIM_VEHICULO', count(*) FROM dim_vehicle
@@ -193,31 +196,31 @@ UNION ALL SELECT 'HECHO_VEHICULO_CARGA', count(*) FROM fact
 """
 
 FACT_NATURAL_KEYS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT RUC, RAZON_SOCIAL, PLACA, COMBUSTIBLE, FECHA_RESOLUCION, VIGENCIA_HASTA, FECHA_CORTE, PERMISO_OPER
 FROM clean
 """
 
 DISTINCT_MAKE_CLASS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT MARCA, CLASE, min(row_id) AS first_row FROM clean GROUP BY MARCA, CLASE
 """
 
 FIRST_ROW_PER_CHASSIS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT c.N_CHASIS, c.row_id, c.PLACA, c.RUC, c.ANIO_FAB, c.MARCA
 FROM (SELECT N_CHASIS, min(row_id) AS first_row FROM clean GROUP BY N_CHASIS) m
 JOIN clean c ON c.row_id = m.first_row
 """
 
 CHASSIS_SURROGATE_KEYS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS chassis_key, N_CHASIS, first_row
 FROM (SELECT N_CHASIS, min(row_id) AS first_row FROM clean GROUP BY N_CHASIS)
 """
 
 COMPANY_RESPELLINGS_SQL = f"""
-WITH {_STAR}
+WITH {STAR_CTES}
 SELECT RUC, CAST(count(DISTINCT RAZON_SOCIAL) AS BIGINT) AS n_spellings,
   list_sort(list(DISTINCT RAZON_SOCIAL)) AS spellings
 FROM clean WHERE RUC IS NOT NULL AND RAZON_SOCIAL IS NOT NULL
@@ -225,7 +228,7 @@ GROUP BY RUC HAVING count(DISTINCT RAZON_SOCIAL) >= 2
 """
 
 PLATE_CONFLICTS_SQL = f"""
-WITH {_STAR},
+WITH {STAR_CTES},
 p AS (SELECT * FROM clean WHERE PLACA IS NOT NULL),
 firsts AS (
   SELECT p.PLACA, p.row_id AS first_row, p.ANIO_FAB, p.N_CHASIS, p.N_MOTOR, p.MARCA, p.SERVICIO, p.CLASE
@@ -255,13 +258,13 @@ HAVING count(*) >= 2
 
 BAD_DATE_CELLS_SQL = f"""
 SELECT row_id, 'fecha_resolucion' AS column_name, fecha_resolucion AS raw_value FROM permit_rows
-WHERE {_text('fecha_resolucion')} IS NOT NULL AND {_date('fecha_resolucion')} IS NULL
+WHERE {missing_to_null_sql('fecha_resolucion')} IS NOT NULL AND {date_sql('fecha_resolucion')} IS NULL
 UNION ALL
 SELECT row_id, 'vigencia_hasta', vigencia_hasta FROM permit_rows
-WHERE {_no_sentinel(_text('vigencia_hasta'))} IS NOT NULL AND {_date('vigencia_hasta')} IS NULL
+WHERE {_no_sentinel(missing_to_null_sql('vigencia_hasta'))} IS NOT NULL AND {date_sql('vigencia_hasta')} IS NULL
 UNION ALL
 SELECT row_id, 'fecha_de_corte', fecha_de_corte FROM permit_rows
-WHERE {_text('fecha_de_corte')} IS NOT NULL AND {_date('fecha_de_corte')} IS NULL
+WHERE {missing_to_null_sql('fecha_de_corte')} IS NOT NULL AND {date_sql('fecha_de_corte')} IS NULL
 """
 
 _PROFILE_COLUMNS = (
@@ -270,7 +273,7 @@ _PROFILE_COLUMNS = (
     "N_LLANTAS", "CARGA_UTIL", "P_SECO", "P_BRUTO", "LARGO", "ANCHO", "ALTO", "PERMISO_OPER",
 )
 
-EXTRACT_NULL_PROFILE_SQL = f"WITH {_STAR} " + " UNION ALL ".join(
+EXTRACT_NULL_PROFILE_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM clean"
     for c in _PROFILE_COLUMNS
 )
@@ -289,7 +292,7 @@ SELECT '{table}' AS table_name,
 """
 
 
-STAR_INTEGRITY_REPORT_SQL = f"WITH {_STAR} " + " UNION ALL ".join([
+STAR_INTEGRITY_REPORT_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join([
     _integrity("DIM_EMPRESA", "dim_company", "ID_EMPRESA", "RUC, RAZON_SOCIAL"),
     _integrity("DIM_VEHICULO", "dim_vehicle", "ID_VEHICULO", "PLACA"),
     _integrity("DIM_CARACTERISTICAS_TECNICAS", "dim_specs", "ID_CARACTERISTICAS_TECNICAS",
