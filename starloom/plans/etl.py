@@ -68,7 +68,7 @@ def stage_star(spark: SparkSession, raw: DataFrame, model: StarModel = FREIGHT_M
     # others (first row per key) run their own pass at the same time. Independent
     # jobs submitted together share the cores.
     with ThreadPoolExecutor(max_workers=len(model.dimensions) + 1) as pool:
-        together = pool.submit(members_in_one_pass, clean, shared, model.order_col)
+        together = pool.submit(members_in_one_pass, clean, shared, model.order_col) if shared else None
         futures = {spec.name: pool.submit(
             lambda s=spec: stage_dimension(s, build_dimension(clean, s, model.order_col))) for spec in own}
         for spec in shared:
