@@ -34,3 +34,10 @@ def test_inventory_keeps_empty_tables_and_drops_views(spark, data_root):
     rows = catalog.schema_inventory(spark, str(data_root / "sf0.1")).collect()
     assert all(r.columns is not None for r in rows)
     assert all(r.table_key.startswith("public.") for r in rows)
+
+
+@pytest.mark.parametrize("table", ["dim_empresa", "hecho_vehiculo_carga", "no_such_table"])
+def test_table_columns_for_other_tables(spark, data_root, table):
+    path = data_root / "sf0.1"
+    sql = catalog_sql.TABLE_COLUMNS_SQL.replace("'dim_vehiculo'", f"'{table}'")
+    assert_same(catalog.table_columns(spark, str(path), "public", table), path, sql, CATALOG)
