@@ -41,3 +41,19 @@ def test_table_columns_for_other_tables(spark, data_root, table):
     path = data_root / "sf0.1"
     sql = catalog_sql.TABLE_COLUMNS_SQL.replace("'dim_vehiculo'", f"'{table}'")
     assert_same(catalog.table_columns(spark, str(path), "public", table), path, sql, CATALOG)
+
+
+def test_positions_follow_code_points_per_database(spark):
+    from starloom.operators.catalog import list_tables
+
+    # Made-up catalog rows: mixed case, spaces, accents, a view and another schema.
+    names = ["dim_b", "Dim_A", "dim a", "dím_c", "ZETA", "alpha"]
+    rows = [("db1", "public", n, "BASE TABLE") for n in names]
+    rows += [("db1", "public", "v_view", "VIEW"), ("db1", "staging", "aaa", "BASE TABLE"),
+             ("db2", "public", "only", "BASE TABLE"), ("db2", "public", "ext", "FOREIGN")]
+    tables = spark.createDataFrame(rows, "table_catalog string, table_schema string, table_name string, "
+                                         "table_type string")
+    got = {(r.table_catalog, r.table_name): r.position for r in list_tables(tables).collect()}
+    expected = {("db1", n): i for i, n in enumerate(sorted(names), start=1)}
+    expected[("db2", "only")] = 1
+    assert got == expected
