@@ -57,3 +57,19 @@ def test_positions_follow_code_points_per_database(spark):
     expected = {("db1", n): i for i, n in enumerate(sorted(names), start=1)}
     expected[("db2", "only")] = 1
     assert got == expected
+
+
+def test_orphans_compare_names_exactly(spark):
+    from starloom.operators.catalog import orphan_columns
+
+    # Made-up snapshots: the column list names one table in another case, one with a
+    # trailing space, and one that was dropped from the table list.
+    tables = spark.createDataFrame(
+        [("db", "public", "fleet", "BASE TABLE"), ("db", "public", "Cargo", "VIEW")],
+        "table_catalog string, table_schema string, table_name string, table_type string")
+    columns = spark.createDataFrame(
+        [("db", "public", "fleet", "a"), ("db", "public", "FLEET", "a"), ("db", "public", "fleet ", "a"),
+         ("db", "public", "fleet ", "b"), ("db", "public", "Cargo", "x"), ("db", "public", "gone", "y")],
+        "table_catalog string, table_schema string, table_name string, column_name string")
+    got = {(r.table_name, r.n_columns) for r in orphan_columns(tables, columns).collect()}
+    assert got == {("FLEET", 1), ("fleet ", 2), ("gone", 1)}
