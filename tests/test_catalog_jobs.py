@@ -73,3 +73,21 @@ def test_orphans_compare_names_exactly(spark):
         "table_catalog string, table_schema string, table_name string, column_name string")
     got = {(r.table_name, r.n_columns) for r in orphan_columns(tables, columns).collect()}
     assert got == {("FLEET", 1), ("fleet ", 2), ("gone", 1)}
+
+
+def test_target_check_reports_absent_tables_and_missing_columns(spark):
+    from starloom.operators.catalog import check_target_tables
+
+    expected = {"dim_a": ["id_a", "name"], "dim_b": ["id_b", "x", "y"], "fact": ["id_a", "id_b"]}
+    # Made-up catalog: dim_a complete, dim_b lacks its last column, fact exists only as a view.
+    tables = spark.createDataFrame(
+        [("db", "public", "dim_a", "BASE TABLE"), ("db", "public", "dim_b", "BASE TABLE"),
+         ("db", "public", "fact", "VIEW"), ("db", "public", "other", "BASE TABLE")],
+        "table_catalog string, table_schema string, table_name string, table_type string")
+    columns = spark.createDataFrame(
+        [("db", "public", "dim_a", "id_a"), ("db", "public", "dim_a", "name"), ("db", "public", "dim_a", "extra"),
+         ("db", "public", "dim_b", "id_b"), ("db", "public", "dim_b", "x"), ("db", "public", "fact", "id_a")],
+        "table_catalog string, table_schema string, table_name string, column_name string")
+    got = {r.table_name: (r.present, list(r.missing_columns))
+           for r in check_target_tables(tables, columns, expected).collect()}
+    assert got == {"dim_a": (True, []), "dim_b": (True, ["y"]), "fact": (False, ["id_a", "id_b"])}
