@@ -9,6 +9,8 @@ but are not secret, such as plain words and numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +109,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return found.withColumn("secrets", F.array_sort(F.concat(base, new)))
 
 
+def _is(value: int) -> Callable[[Column], Column]:
+    return lambda x: x == value
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
@@ -120,8 +126,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256``, ``spans``."""
     found = find_secrets(docs.select("doc_id", "text")).select("doc_id", "secrets")
     spans = F.col("secrets")
-    counts = [F.size(F.filter(spans, lambda s, r=rank: s["rank"] == r)).cast("long").alias(f"n_{KINDS[rank]}")
-              for rank in range(3)]
+    ranks = F.transform(spans, lambda s: s["rank"])
+    counts = [F.size(F.filter(ranks, _is(rank))).cast("long").alias(f"n_{KINDS[rank]}") for rank in range(3)]
     return found.select("doc_id", *counts,
                         F.sha2(spans_text(F.filter(spans, lambda s: s["rank"] < 3)), 256).alias("base_sha256"),
                         spans_text(spans).alias("spans"))
@@ -143,9 +149,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     clean = F.aggregate(spans, start, cut, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    new = F.when(F.size(spans) > 0, clean).otherwise(text)
-    made = {"text": new}
+    masked = found.select("_row", F.when(F.size(spans) > 0, clean).alias("masked"))
+    made = {"text": F.coalesce("masked", "_row.text")}
     if "n_chars" in docs.columns:
-        made["n_chars"] = F.when(F.size(spans) > 0, F.length(new)).otherwise(
-            F.col("_row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.select(*[made.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+        made["n_chars"] = F.coalesce(F.length("masked"), F.col("_row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[made.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])

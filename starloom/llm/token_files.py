@@ -89,7 +89,7 @@ class RangeWriter:
         unit = span // ends[-1].astype(np.uint64)
         ahead = self._ahead(low)
         if ahead is not None:
-            symbol = (ends[1:] <= (ahead // unit).astype(np.int32)).sum(axis=0)
+            symbol = (ends[1:-1] <= np.minimum(ahead // unit, 1 << 30).astype(np.int32)).sum(axis=0)
         columns = np.arange(len(symbol))
         start, end = (ends[s, columns].astype(np.uint64) for s in (symbol, symbol + 1))
         self._keep(low + unit * start, unit * (end - start))
