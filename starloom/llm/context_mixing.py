@@ -39,7 +39,7 @@ BLOCK_CHARS = 8_000_000
 ORDERS = 3
 TABLE_BITS = 20
 SLICE = 8192  # slots sent as one row
-CODEBOOK_WORDS = 40_000
+CODEBOOK_WORDS = 150_000
 ALPHA = 0.1  # added to every count of the unigram score
 RATE = 0.02
 FIRST_ROUND = 512  # decisions before the weights are refined for the first time
@@ -187,7 +187,7 @@ def mixed_log_probability(tables: np.ndarray, slots: np.ndarray, bits: np.ndarra
         done, most = done + most, most * 2
 
 
-def learn_codebook(train: DataFrame, max_texts: int = 4000) -> Codebook:
+def learn_codebook(train: DataFrame, max_texts: int = 15_000) -> Codebook:
     """The two trees, from about ``max_texts`` training texts at most. The trees only fix how
     words are written as decisions; what is likely is learned from all texts."""
     rows = train.count()
@@ -203,7 +203,7 @@ def learn_codebook(train: DataFrame, max_texts: int = 4000) -> Codebook:
 
     words = (train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text")
              .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(10 * CODEBOOK_WORDS).toArrow())
+             .orderBy(F.desc("n"), "word").limit(3 * CODEBOOK_WORDS).toArrow())
     return Codebook.of(Counter(dict(zip(words["word"].to_pylist(), words["n"].to_pylist(), strict=True))))
 
 
@@ -212,19 +212,20 @@ def learn_tables(train: DataFrame, codebook: Codebook) -> np.ndarray:
     book = train.sparkSession.sparkContext.broadcast(codebook)
 
     def count(batches):
-        counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int32)
+        counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int64)
         for batch in batches:
             texts = batch["text"].to_pylist()
             for a, b in in_chunks(texts):
-                for slots, bits, _ in book.value.decisions([text_words(t) for t in texts[a:b]])[0]:
-                    for k in range(ORDERS):
-                        counts[k] += np.bincount(slots[k] * np.uint32(2) + bits, minlength=2 << TABLE_BITS).astype(np.int32)
+                streams = book.value.decisions([text_words(t) for t in texts[a:b]])[0]
+                for k in range(ORDERS):
+                    seen = np.concatenate([slots[k] * np.uint32(2) + bits for slots, bits, _ in streams])
+                    counts[k] += np.bincount(seen, minlength=2 << TABLE_BITS)
         parts = counts.reshape(-1, 2 * SLICE)
         used = np.flatnonzero(parts.any(axis=1))
         for at in range(0, len(used), 64):
             some = used[at:at + 64]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array([zlib.compress(parts[i].tobytes(), 1) for i in some], pa.binary())],
+                [pa.array(some, pa.int64()), pa.array([zlib.compress(parts[i].astype(np.int32).tobytes(), 1) for i in some], pa.binary())],
                 ["slice", "counts"])
 
     def add(batches):
