@@ -55,10 +55,10 @@ def tile_links(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, units: np.n
     a, b = np.nonzero(linked)
     if not len(a):
         return [], [], []
-    new = np.ones(len(a), bool)
-    for earlier in range(table):
-        new &= keys[left[a], earlier] != keys[right[b], earlier]
-    a, b = left[a[new]], right[b[new]]
+    a, b = left[a], right[b]
+    for earlier in range(table):  # pairs that met before are counted there
+        new = keys[a, earlier] != keys[b, earlier]
+        a, b = a[new], b[new]
     count = np.bincount(a, sizes[b], len(ids))
     if across:
         count += np.bincount(b, sizes[a], len(ids))
