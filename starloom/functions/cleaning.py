@@ -23,10 +23,10 @@ MISSING_TOKENS: tuple[str, ...] = (
 #   yyyyMMdd, optionally followed by ".0" (a number exported as text)
 #   yyyy-MM-dd, optionally followed by " HH:mm:ss" (the time is dropped)
 #   M/d/yyyy
-_COMPACT_DATE = r"^[0-9]{8}(\.0)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_COMPACT_DATE = r"^[0-9]{8}(\.0)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _as_column(col: Column | str) -> Column:
@@ -102,7 +102,10 @@ def cast_nullable_int(col: Column | str, name: str = "value",
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("long")
     if isinstance(data_type, T.StringType):
-        c = c.cast("double")
+        # Decimal keeps all digits of a 64-bit integer, which a double would round.
+        number = F.when(F.lower(F.trim(c)) != "nan", c).cast("decimal(38,18)")
+        return F.when(number != F.floor(number), F.raise_error(F.concat(
+            F.lit(f"{name}: fractional value "), c))).otherwise(number.cast("long"))
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("long"))
         .when(c != F.floor(c), F.raise_error(F.concat(F.lit(f"{name}: fractional value "), c.cast("string"))))

@@ -17,7 +17,7 @@ def _nfc(text: pd.Series) -> pd.Series:
 def normalize_company_name(col: Column) -> Column:
     """NFC, upper case, dots removed, white-space runs made one space, outer spaces trimmed."""
     upper = F.upper(_nfc(col))
-    return F.trim(F.regexp_replace(F.regexp_replace(upper, r"\.", ""), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(upper, r"\.", ""), r"(?U)\s+", " "))
 
 
 def normalize_tax_id(col: Column) -> Column:

@@ -44,9 +44,8 @@ RAW_INTEGER_COLUMNS = {"anio_fab": "ANIO_FAB", "n_ejes": "N_EJES", "n_asientos":
 
 
 def permit_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract's sheet rows; a small extract read in too few tasks is spread over
-    the cores, since cleaning it is the costly per-row work."""
-    return read_table(spark, folder, "permit_rows", spread_small=True)
+    """The extract's sheet rows."""
+    return read_table(spark, folder, "permit_rows")
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:

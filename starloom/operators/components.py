@@ -50,10 +50,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     pairs = links.select(F.col(a).cast("long").alias("x"), F.col(b).cast("long").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    nodes = None
     table = _staged_links(pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")))
     loops = table.frame.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
-    while True:
+    before = None
+    while before != (table.rows, table.metrics["digest"]):
         before = (table.rows, table.metrics["digest"])
         tree = table.frame.where(F.col("a") != F.col("b"))
         both = tree.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
@@ -66,9 +66,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             small.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
                 small.where(F.col("other") != F.col("root")).select(
                     F.col("other").alias("a"), F.col("root").alias("b"))))
-        if nodes is not None and (table.rows, table.metrics["digest"]) == before:
-            break
-        nodes = True
     settled = table.frame.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = settled.select(F.col("component").alias("node")).unionByName(loops).distinct()
     alone = roots.join(settled, "node", "left_anti").select("node", F.col("node").alias("component"))

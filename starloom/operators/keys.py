@@ -1,10 +1,8 @@
 """Dense surrogate keys 1..N in a given order, with no unbounded single-partition step.
 
 ``row_number()`` over an unpartitioned window moves every member to one task, and
-``monotonically_increasing_id`` is neither dense nor stable. The input is staged
-first and its row count measured: a set of at most ``single_task_rows`` members is
-numbered by one window (a bounded task); a larger one has its ordering values
-bucketed by their high bits and numbered in three bounded passes:
+``monotonically_increasing_id`` is neither dense nor stable. Sets of every size have
+their ordering values bucketed by their high bits and are numbered in three bounded passes:
 
 1. bucket = value >> ``bucket_bits``: ``row_number`` inside each bucket (at most
    2**bucket_bits members per window partition, since values are unique);
@@ -28,9 +26,6 @@ from starloom.sinks.staging import stage_table
 
 DEFAULT_BUCKET_BITS = 20
 DEFAULT_GROUP_BITS = 22
-# Up to this many rows (measured when the input is staged) are numbered in one
-# window; more go through the bucketed scheme.
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
 
 
 def _exclusive_offsets(counts: DataFrame, id_col: str, n_col: str, group_bits: int | None) -> DataFrame:
@@ -54,29 +49,17 @@ def _exclusive_offsets(counts: DataFrame, id_col: str, n_col: str, group_bits: i
 def surrogate_keys(df: DataFrame, id_col: str, order_col: str,
                    bucket_bits: int = DEFAULT_BUCKET_BITS,
                    group_bits: int = DEFAULT_GROUP_BITS,
-                   staged: bool = True,
-                   single_task_rows: int = DEFAULT_SINGLE_TASK_ROWS,
-                   rows: int | None = None) -> DataFrame:
+                   staged: bool = True) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..N, without gaps, by ascending ``order_col``.
 
     ``order_col`` must be unique and non-null (for a dimension: each member's first
     row). ``bucket_bits`` and ``group_bits`` bound the work of any one task; tests use
-    small values to exercise many buckets. The input feeds both the numbering and
-    its offsets, so unless ``staged=False`` it is first written once to the shared
-    scratch folder instead of being recomputed for each branch; its row count,
-    measured by that write, picks the method: at most ``single_task_rows`` rows are
-    numbered by one window over the staged copy, more by the bucketed scheme. A
-    caller whose input is already cheap to re-read (a filter over a staged table)
-    passes its measured ``rows`` instead.
+    small values to exercise many buckets. The input feeds both the numbering and its
+    offsets, so it is first written once to the shared scratch folder; ``staged=False``
+    is for an input that is already cheap to read again.
     """
-    if rows is not None:
-        if rows <= single_task_rows:
-            return df.withColumn(id_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
-    elif staged:
-        staged_input = stage_table(df, "keys_input")
-        df = staged_input.frame
-        if staged_input.rows <= single_task_rows:
-            return df.withColumn(id_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
+    if staged:
+        df = stage_table(df, "keys_input").frame
     bucket = F.shiftright(F.col(order_col), bucket_bits)
     ranked = df.withColumn("_bkt", bucket).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bkt").orderBy(order_col))

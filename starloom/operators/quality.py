@@ -53,10 +53,11 @@ def dimension_integrity(dim: DataFrame, spec: DimensionSpec, fact: DataFrame) ->
         .select(name, "*")
     )
     ids = dim.select(F.col(spec.id_col).alias("_id"))
+    # Fact rows are counted per key first: the join sees keys, never raw fact rows.
+    per_key = fact.groupBy(F.col(spec.id_col).alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
     unmatched = (
-        fact.select(F.col(spec.id_col).alias("_fk"))
-        .join(ids, F.col("_fk") == F.col("_id"), "left_anti")
-        .agg(F.count(F.lit(1)).cast("long").alias("unmatched_fact_rows"))
+        per_key.join(ids, F.col("_fk") == F.col("_id"), "left_anti")
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("unmatched_fact_rows"))
         .select(name, "*")
     )
     # Three single-row aggregates, joined on the table name.
@@ -100,7 +101,8 @@ def approx_distinct_counts(df: DataFrame, keys: Mapping[str, tuple[Sequence[str]
     """
     aggs = []
     for name, (cols, count_null) in keys.items():
-        hashed = F.xxhash64(*[F.col(c) for c in cols])
+        # The hash skips nulls, so where they stand is hashed as well.
+        hashed = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
         if not count_null:
             nulls = [F.col(c).isNull() for c in cols]
             any_null = nulls[0] if len(nulls) == 1 else F.greatest(*nulls)

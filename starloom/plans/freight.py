@@ -24,7 +24,8 @@ HEADER_RENAMES = {
 }
 
 # Columns that keep their reader names.
-PASSTHROUGH_COLUMNS = (ORDER_COL, SOURCE_FILE_COL)
+SHEET_ROW_COL = "sheet_row"
+PASSTHROUGH_COLUMNS = (ORDER_COL, SOURCE_FILE_COL, SHEET_ROW_COL)
 
 # The "valid until" value meaning the permit never expires.
 NO_EXPIRY_SENTINEL = 88881231
@@ -101,7 +102,7 @@ FREIGHT_MODEL = StarModel(
     integer_columns=INTEGER_COLUMNS,
     double_columns=DOUBLE_COLUMNS,
     sentinels={"VIGENCIA_HASTA": (NO_EXPIRY_SENTINEL,)},
-    drop_columns=(SOURCE_FILE_COL,),
+    drop_columns=(SOURCE_FILE_COL, SHEET_ROW_COL),
     required=tuple(c for c in REQUIRED_COLUMNS if c not in SPEC_COLUMNS),
     # Load order: the five dimensions, then the fact.
     dimensions=(DIM_EMPRESA, DIM_VEHICULO, DIM_CARACTERISTICAS_TECNICAS, DIM_COMBUSTIBLE, DIM_TIEMPO),

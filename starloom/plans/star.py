@@ -141,7 +141,7 @@ def members_in_one_pass(clean: DataFrame, specs: list[DimensionSpec],
 def key_members(members: DataFrame, spec: DimensionSpec, columns: list[str],
                 rows: int | None = None) -> DataFrame:
     """Number members 1..N by first appearance and project the dimension's columns."""
-    keyed = surrogate_keys(members, spec.id_col, "first_row", rows=rows)
+    keyed = surrogate_keys(members, spec.id_col, "first_row", staged=rows is None)
     return keyed.select(*spec.output_columns(columns))
 
 

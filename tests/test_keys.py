@@ -10,13 +10,11 @@ from starloom.operators.keys import surrogate_keys
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_keys_rank_the_order_column(spark, partitions, single_task_rows):
+def test_keys_rank_the_order_column(spark, partitions):
     rng = random.Random(partitions)
     values = rng.sample(range(-5_000, 200_000), 700) + [2**40 + 7, 2**40 + 3, -2**35]
     df = spark.createDataFrame([(v, f"m{v}") for v in values], "first_row long, name string")
-    keyed = surrogate_keys(df.repartition(partitions), "id", "first_row", bucket_bits=3, group_bits=2,
-                           single_task_rows=single_task_rows)
+    keyed = surrogate_keys(df.repartition(partitions), "id", "first_row", bucket_bits=3, group_bits=2)
     got = {r.first_row: r.id for r in keyed.collect()}
     expected = {v: i for i, v in enumerate(sorted(values), start=1)}
     assert got == expected
@@ -24,7 +22,7 @@ def test_keys_rank_the_order_column(spark, partitions, single_task_rows):
 
 def test_empty_input_gives_no_keys(spark):
     df = spark.createDataFrame([], "first_row long")
-    assert surrogate_keys(df, "id", "first_row", single_task_rows=0).count() == 0
+    assert surrogate_keys(df, "id", "first_row").count() == 0
 
 
 @pytest.mark.parametrize("name", ["dim_company", "dim_vehicle", "dim_time"])
@@ -40,8 +38,7 @@ def test_bucketed_numbering_on_the_extract(spark, data_root, name):
     folder = data_root / "sf0.01"
     clean = permits.clean_rows(spark, str(folder))
     members = dimension_members(clean, spec)
-    keyed = surrogate_keys(members, spec.id_col, "first_row", bucket_bits=6, group_bits=5,
-                           single_task_rows=0)
+    keyed = surrogate_keys(members, spec.id_col, "first_row", bucket_bits=6, group_bits=5)
     dim = keyed.select(*spec.output_columns(clean.columns))
     sql = getattr(permits_sql, {"dim_company": "DIM_COMPANY_SQL", "dim_vehicle": "DIM_VEHICLE_SQL",
                                 "dim_time": "DIM_TIME_SQL"}[name])

@@ -1,25 +1,14 @@
-"""Planning rules: when a scan is spread, when a dimension may be broadcast."""
+"""Planning rules: when a dimension may be broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
 from starloom.operators.lookup import estimated_row_bytes, may_broadcast
-from starloom.sources.tables import spread
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
 
-def test_small_scan_is_spread_over_the_cores(spark):
-    df = spark.range(100).coalesce(1)
-    assert spread(df).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
-def test_scan_with_enough_tasks_is_left_alone(spark):
-    df = spark.range(100).repartition(spark.sparkContext.defaultParallelism)
-    assert spread(df) is df
-
-
 def test_broadcast_needs_both_bounds():
     assert estimated_row_bytes(SCHEMA) == 16 + 8 + 64
     assert may_broadcast(1_000, SCHEMA)
