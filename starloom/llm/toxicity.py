@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,10 +167,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
 
 def fit_chain(table: pa.Table, categories: tuple[str, ...], features: dict[str, int]) -> ToxicityModel:
     """Fit one model after the other on rows of ``features`` numbers and category columns."""
-    found = table["features"].to_pylist()
-    rows = len(found)
-    row = np.repeat(np.arange(rows), [len(f) for f in found]).astype(np.int64)
-    column = np.array([c for f in found for c in f], np.int64)
+    found, rows = table["features"].combine_chunks(), len(table)
+    row = np.repeat(np.arange(rows), pc.list_value_length(found).to_numpy(zero_copy_only=False))
+    column = pc.list_flatten(found).to_numpy(zero_copy_only=False).astype(np.int64)
     fold = np.arange(rows) % FOLDS
     earlier, weights, thresholds = np.zeros((rows, 0)), [], []
     for category in categories:
