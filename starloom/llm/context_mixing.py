@@ -41,7 +41,9 @@ TABLE_BITS = 20
 SLICE = 8192  # slots sent as one row
 CODEBOOK_WORDS = 150_000
 ALPHA = 0.1  # added to every count of the unigram score
-RATE = 0.02
+# For decisions on words and on letters: the orders' weights at the start, and how fast they change.
+START = ((0.4, 0.4, 0.4), (0.1, 0.3, 0.7))
+RATES = (0.1, 0.05)
 FIRST_ROUND = 512  # decisions before the weights are refined for the first time
 
 
@@ -163,11 +165,12 @@ class Codebook:
         return slots, tree.bit[at], np.bincount(text_of, size, texts).astype(np.int64)
 
 
-def mixed_log_probability(tables: np.ndarray, slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The natural log probability of each text's decisions. Every text starts with equal weights;
-    they are refined after 512 decisions, then after twice as many, and so on."""
+def mixed_log_probability(tables: np.ndarray, slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray,
+                          kind: int) -> np.ndarray:
+    """The natural log probability of each text's decisions of one kind (0 words, 1 letters). Every
+    text starts with the kind's weights; they are refined after 512 decisions, then after twice as many, and so on."""
     total = np.zeros(len(sizes))
-    weights = np.full((ORDERS, len(sizes)), 1 / ORDERS + 0.05, np.float32)
+    weights = np.repeat(np.array(START[kind], np.float32)[:, None], len(sizes), axis=1)
     start, done, most = np.cumsum(sizes) - sizes, 0, FIRST_ROUND
     while True:
         going = np.flatnonzero(sizes > done)
@@ -183,7 +186,7 @@ def mixed_log_probability(tables: np.ndarray, slots: np.ndarray, bits: np.ndarra
         total[going] += np.add.reduceat(np.log(np.where(bit, chance, 1 - chance)).astype(np.float64), first)
         error = bit - chance
         for k in range(ORDERS):
-            weights[k, going] += RATE * np.add.reduceat(error * seen[k], first) / np.sqrt(size)
+            weights[k, going] += RATES[kind] * np.add.reduceat(error * seen[k], first) / np.sqrt(size)
         done, most = done + most, most * 2
 
 
@@ -370,8 +373,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             texts, found, size = batch["text"].to_pylist(), [], []
             for a, b in in_chunks(texts):
                 streams, total = book.decisions([text_words(t) for t in texts[a:b]])
-                for slots, bits, sizes in streams:
-                    total = total + mixed_log_probability(tables, slots, bits, sizes)
+                for kind, (slots, bits, sizes) in enumerate(streams):
+                    total = total + mixed_log_probability(tables, slots, bits, sizes, kind)
                 found.append(total / np.log(10))
                 size += [len((t or "").encode("utf-8", "replace")) for t in texts[a:b]]
             yield pa.RecordBatch.from_arrays(
