@@ -31,11 +31,8 @@ SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530,
            (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"),
            (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"))
 _STARTS = np.array([s for s, _ in SCRIPTS])
-
-
-def script(word: str) -> str:
-    """The script of a word's first letter."""
-    return SCRIPTS[int(np.searchsorted(_STARTS, ord(word[0]), side="right")) - 1][1]
+_SCRIPT = np.array([[name for _, name in SCRIPTS].index(name) for _, name in SCRIPTS])
+_FACTOR, _SPREAD, _TOP = np.uint64(1_000_003), np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - 17)  # of the n-gram hash
 
 
 def letters_of(token: str) -> str:
@@ -43,57 +40,79 @@ def letters_of(token: str) -> str:
     return (token if token.isalpha() else "".join(c for c in token if c.isalpha())).lower()
 
 
-def slots(word: str) -> list[int]:
-    """Hashed slots of the word and of its n-grams of one to four letters, with its ends marked."""
-    marked = f"<{word}>"
-    grams = [marked] + [marked[i:i + n] for n in (1, 2, 3, 4) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % SLOTS for g in grams]
+def _points(words: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def scripts_of(words: list[str]) -> np.ndarray:
+    """Each word's script by its first letter: the first place in ``SCRIPTS`` that names it."""
+    return _SCRIPT[np.searchsorted(_STARTS, _points([w[0] for w in words]), side="right") - 1]
+
+
+def word_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed slots of words, with their ends marked, and of their n-grams of one to four letters.
+
+    Returns the slots that start at each letter of all words in a row (one line per kind; ``SLOTS``
+    where none does), where each word begins, and how many slots it has."""
+    letters = _points([f"<{w}>" for w in words]).astype(np.uint64)
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    left = np.repeat(begins + sizes, sizes) - np.arange(len(letters))  # letters up to the word's end
+    slots = np.full((5, len(letters)), SLOTS, np.int64)
+    gram = np.zeros(len(letters), np.uint64)
+    for n in range(4):
+        gram[:len(letters) - n] = gram[:len(letters) - n] * _FACTOR + letters[n:]
+        slots[n] = np.where(left > n, (gram * _SPREAD) >> _TOP, SLOTS)
+    powers = np.cumprod(np.full(int(sizes.max(initial=1)), _FACTOR, np.uint64))
+    whole = np.add.reduceat(letters * powers[left - 1], begins) if len(words) else gram
+    slots[4, begins] = (whole * _SPREAD) >> _TOP
+    return slots, begins, sum(np.maximum(sizes - n, 0) for n in range(4)) + 1
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
     log_share: np.ndarray  # slot x language
-    scripts: dict[str, np.ndarray]  # which languages use the script
+    scripts: dict[int, np.ndarray]  # which languages use the script
     switch: float = 6.0
-    ids: dict[str, int] = field(default_factory=dict)  # word -> row of ``scores``
+    ids: dict[str, int] = field(default_factory=dict)  # token -> row of ``scores``
     scores: np.ndarray | None = None
     used: int = 0
 
-    def word_score(self, word: str) -> np.ndarray:
-        """A score per language: mean log share of the word's n-grams, times its length up to six."""
-        score = self.log_share[slots(word)].mean(axis=0) * min(len(word), 6)
-        candidates = self.scripts.get(script(word))
-        if candidates is not None:
-            score = np.where(candidates, score, score.min() - 10)
-        return score - score.max()
-
-    def row(self, token: str) -> int:
-        """The token's row in ``scores``; row 0, all zero, is for tokens without letters."""
-        known = self.ids.get(token)
-        if known is None:
-            if self.scores is None or self.used + 1 >= len(self.scores):
-                size = 2 * len(self.scores) if self.scores is not None else 1 << 14
-                grown = np.zeros((size, len(self.languages)))
-                if self.scores is not None:
-                    grown[:len(self.scores)] = self.scores
-                self.scores = grown
-            word, known = letters_of(token), 0
-            if word:
-                self.used += 1
-                known = self.used
-                self.scores[known] = self.word_score(word)
-            self.ids[token] = known
-        return known
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A score per word and language: mean log share of the word's n-grams, times its length up to six."""
+        slots, begins, n = word_slots(words)
+        share = np.vstack((self.log_share, np.zeros((1, len(self.languages)), np.float32)))
+        score = np.add.reduceat(sum(share[s] for s in slots), begins).astype(np.float64)
+        score *= (np.minimum([len(w) for w in words], 6) / n)[:, None]
+        written = scripts_of(words)
+        for script, uses in self.scripts.items():
+            score -= ((written == script)[:, None] & ~uses) * 1000.0
+        return score - score.max(axis=1, keepdims=True)
+
+    def _meet(self, tokens: set[str]) -> None:
+        """Give new tokens their rows in ``scores``; row 0, all zero, is for tokens without letters."""
+        if self.scores is None or self.used > MAX_CACHED_WORDS:
+            self.ids, self.scores, self.used = {}, np.zeros((1 << 14, len(self.languages))), 0
+        new = [t for t in tokens if t not in self.ids]
+        words = [letters_of(t) for t in new]
+        self.ids.update((t, 0) for t, w in zip(new, words, strict=True) if not w)
+        new, words = [t for t, w in zip(new, words, strict=True) if w], [w for w in words if w]
+        rows = self.used + 1 + len(words)
+        if rows > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros((rows, len(self.languages)))))
+        for start, stop in in_chunks(words, 100_000):
+            self.ids.update(zip(new[start:stop], range(self.used + 1, self.used + 1 + stop - start), strict=True))
+            self.scores[self.used + 1:self.used + 1 + stop - start] = self.word_scores(words[start:stop])
+            self.used += stop - start
 
     def label(self, texts: list[str | None]) -> list[tuple[list[str], np.ndarray, np.ndarray]]:
         """Per text: its tokens, each token's language number, and whether it has letters."""
-        if self.used > MAX_CACHED_WORDS:
-            self.ids, self.scores, self.used = {}, None, 0
         tokens = [(t or "").split() for t in texts]
         order = sorted(range(len(texts)), key=lambda i: -len(tokens[i]))
-        row = self.row
-        rows = [np.array([row(t) for t in tokens[i]], np.int32) for i in order]
+        self._meet(set().union(*tokens))
+        row = self.ids.__getitem__
+        rows = [np.fromiter(map(row, tokens[i]), np.int32, len(tokens[i])) for i in order]
         labels = self._viterbi(rows) if self.languages else [np.zeros(len(r), np.int8) for r in rows]
         out: list = [None] * len(texts)
         for i, r, found in zip(order, rows, labels, strict=True):
@@ -154,29 +173,33 @@ def learn_languages(labelled: DataFrame, per_language: int = 3000) -> LanguageMo
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
                 words.setdefault(lang, Counter()).update(text.split())
         for lang, seen in words.items():
-            slot_counts, script_counts = np.zeros(SLOTS, np.int64), Counter()
-            for token, n in seen.items():
-                if word := letters_of(token):
-                    np.add.at(slot_counts, slots(word), n)
-                    script_counts[script(word)] += n
-            used = np.flatnonzero(slot_counts)
-            names = [""] * len(used) + list(script_counts)
+            slot_counts, script_counts = np.zeros(SLOTS + 1, np.int64), np.zeros(len(SCRIPTS), np.int64)
+            lettered = [(w, n) for t, n in seen.items() if (w := letters_of(t))]
+            for start, stop in in_chunks([w for w, _ in lettered], 100_000):
+                some, times = zip(*lettered[start:stop], strict=True)
+                slots, begins, _ = word_slots(list(some))
+                times = np.array(times, np.int64)
+                each = np.repeat(times, np.diff(begins, append=slots.shape[1]))
+                for kind in slots:
+                    np.add.at(slot_counts, kind, each)
+                np.add.at(script_counts, scripts_of(list(some)), times)
+            used, written = np.flatnonzero(slot_counts[:SLOTS]), np.flatnonzero(script_counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(names)), pa.array(names),
-                 pa.array(np.concatenate((used, np.zeros(len(script_counts), np.int64)))),
-                 pa.array(np.concatenate((slot_counts[used], np.array(list(script_counts.values()), np.int64))))],
+                [pa.array([lang] * (len(used) + len(written))), pa.array(np.concatenate((np.full(len(used), -1), written))),
+                 pa.array(np.concatenate((used, np.zeros(len(written), np.int64)))),
+                 pa.array(np.concatenate((slot_counts[used], script_counts[written])))],
                 ["lang", "script", "slot", "n"])
 
-    counts = (chosen.select("text", "lang").mapInArrow(count, "lang string, script string, slot long, n long")
+    counts = (chosen.select("text", "lang").mapInArrow(count, "lang string, script long, slot long, n long")
               .groupBy("lang", "script", "slot").agg(F.sum("n").alias("n")).toArrow())
     lang = np.array([languages.index(x) for x in counts["lang"].to_pylist()], np.int64)
-    names = np.array(counts["script"].to_pylist(), object)
+    written = counts["script"].to_numpy()  # -1: a count of a slot
     slot, n = counts["slot"].to_numpy(), counts["n"].to_numpy()
     table = np.zeros((SLOTS, len(languages)))
-    is_slot = names == ""
+    is_slot = written < 0
     table[slot[is_slot], lang[is_slot]] = n[is_slot]
-    by_script = {s: np.zeros(len(languages)) for s in set(names[~is_slot])}
-    for s, k, c in zip(names[~is_slot], lang[~is_slot], n[~is_slot], strict=True):
+    by_script = {s: np.zeros(len(languages)) for s in set(written[~is_slot].tolist())}
+    for s, k, c in zip(written[~is_slot].tolist(), lang[~is_slot], n[~is_slot], strict=True):
         by_script[s][k] = c
     all_letters = sum(by_script.values()) if by_script else np.ones(len(languages))
     # A language uses a script if at least one word in a hundred is written in it.
