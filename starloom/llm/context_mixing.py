@@ -32,17 +32,19 @@ from starloom.session import ship_package
 from starloom.sinks.staging import stage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+RUN = re.compile(r"(.)\1\1+")
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 END = "\n"  # can't be part of a word
 ESCAPE = "\n\n"
 BLOCK_CHARS = 8_000_000
 ORDERS = 3
-TABLE_BITS = 20
+TABLE_BITS = 22
 SLICE = 8192  # slots sent as one row
+LETTERS_BEFORE = (2, 3, 5)  # letters that each order sees when a word is spelled
 CODEBOOK_WORDS = 150_000
 ALPHA = 0.1  # added to every count of the unigram score
 # For decisions on words and on letters: the orders' weights at the start, and how fast they change.
-START = ((0.4, 0.4, 0.4), (0.1, 0.3, 0.7))
+START = ((0.4, 0.4, 0.4), (0.2, 0.4, 0.4))
 RATES = (0.1, 0.05)
 FIRST_ROUND = 512  # decisions before the weights are refined for the first time
 
@@ -92,7 +94,7 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 @dataclass
 class Codebook:
     words: dict[str, int]  # 0 is the escape, 1 the end mark
-    letters: dict[int, int]  # code point -> symbol; 0 ends a word, 1 stands for any other letter
+    letters: dict[int, int]  # code point -> symbol; 0 ends a word, 1 is any other letter, 2 goes on with a run
     word_tree: Tree
     letter_tree: Tree
 
@@ -103,13 +105,16 @@ class Codebook:
         words = {ESCAPE: 0, END: 1} | {w: i + 2 for i, w in enumerate(top)}
         spelled = Counter({w: n for w, n in counts.items() if w not in words})
         letters: Counter = Counter()
+        runs = 1
         for w, n in spelled.items():
             for c in w:
                 letters[ord(c)] += n
-        known = {c: i + 2 for i, c in enumerate(sorted(letters))}
+            runs += n * sum(len(m[0]) - 2 for m in RUN.finditer(w))
+        letters.update(map(ord, set().union(*counts) - {END}))
+        known = {c: i + 3 for i, c in enumerate(sorted(letters))}
         rest = sum(spelled.values()) + 1
         return Codebook(words, known, Tree.of([rest, counts[END] + 1, *[counts[w] for w in top]]),
-                        Tree.of([rest, 1, *[letters[c] for c in sorted(letters)]]))
+                        Tree.of([rest, 1, runs, *[letters[c] for c in sorted(letters)]]))
 
     def decisions(self, texts: list[list[str]]) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
         """For words and for letters: context slots (order x decision), bits, and decisions per
@@ -135,22 +140,23 @@ class Codebook:
                 table[point] = symbol
         table[10] = 0  # the line end after each word ends it
         symbols = table[points]
+        symbols[2:][(points[2:] == points[1:-1]) & (points[2:] == points[:-2])] = 2
         ends = np.flatnonzero(points == 10)
         begins = np.concatenate(([0], ends[:-1] + 1)) if len(ends) else ends
         owner = np.repeat(text_of[new], ends - begins + 1)
-        one, two, three = self._letters_before(symbols, begins)
-        out.append(self._stream(self.letter_tree, symbols, (one, one * 4099 + two, (one * 4099 + two) * 4099 + three),
-                                owner, len(texts), 1))
+        contexts = self._letters_before(symbols, begins)
+        out.append(self._stream(self.letter_tree, symbols, [contexts[n] for n in LETTERS_BEFORE], owner, len(texts), 1))
         unknown = np.bincount(owner[symbols == 1], minlength=len(texts)) * -21 * np.log(2)  # any code point
         return out, unknown
 
     @staticmethod
     def _letters_before(symbols: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-        out, last = [], symbols
-        for _ in range(3):
+        """Contexts of none, one, two ... letters of the same word."""
+        out, last = [np.zeros_like(symbols)], symbols
+        for _ in range(max(LETTERS_BEFORE)):
             last = np.concatenate(([0], last[:-1])) if len(last) else last
             last[begins] = 0
-            out.append(last)
+            out.append(out[-1] * 4099 + last)
         return out
 
     @staticmethod
@@ -215,7 +221,7 @@ def learn_tables(train: DataFrame, codebook: Codebook) -> np.ndarray:
     book = train.sparkSession.sparkContext.broadcast(codebook)
 
     def count(batches):
-        counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int64)
+        counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int32)
         for batch in batches:
             texts = batch["text"].to_pylist()
             for a, b in in_chunks(texts):
@@ -228,7 +234,7 @@ def learn_tables(train: DataFrame, codebook: Codebook) -> np.ndarray:
         for at in range(0, len(used), 64):
             some = used[at:at + 64]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array([zlib.compress(parts[i].astype(np.int32).tobytes(), 1) for i in some], pa.binary())],
+                [pa.array(some, pa.int64()), pa.array([zlib.compress(parts[i].tobytes(), 1) for i in some], pa.binary())],
                 ["slice", "counts"])
 
     def add(batches):
