@@ -37,6 +37,7 @@ UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 END = "\n"  # can't be part of a word
 ESCAPE = "\n\n"
 BLOCK_CHARS = 8_000_000
+CHUNK_CHARS = 500_000  # texts turned into decisions together, about 100 bytes a character
 ORDERS = 3
 TABLE_BITS = 22
 SLICE = 8192  # slots sent as one row
@@ -224,7 +225,7 @@ def learn_tables(train: DataFrame, codebook: Codebook) -> np.ndarray:
         counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int32)
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for a, b in in_chunks(texts):
+            for a, b in in_chunks(texts, CHUNK_CHARS):
                 streams = book.value.decisions([text_words(t) for t in texts[a:b]])[0]
                 for k in range(ORDERS):
                     seen = np.concatenate([slots[k] * np.uint32(2) + bits for slots, bits, _ in streams])
@@ -377,7 +378,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         book, tables = model.value
         for batch in batches:
             texts, found, size = batch["text"].to_pylist(), [], []
-            for a, b in in_chunks(texts):
+            for a, b in in_chunks(texts, CHUNK_CHARS):
                 streams, total = book.decisions([text_words(t) for t in texts[a:b]])
                 for kind, (slots, bits, sizes) in enumerate(streams):
                     total = total + mixed_log_probability(tables, slots, bits, sizes, kind)
