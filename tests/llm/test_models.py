@@ -33,6 +33,16 @@ def test_languages_and_mixed_spans(spark):
     assert [(out[i].lang_pred, out[i].score) for i in (31, 32, 33)] == [("und", 0.0)] * 3
 
 
+def test_word_scores_dont_depend_on_the_other_words():
+    words = ["a", "banane", "b", "\u0436\u0438\u0437\u043d\u044c", "x" * 300]
+    shares = np.random.default_rng(0).random((language.SLOTS, 3)).astype(np.float32)
+    model = language.LanguageModel(["de", "en", "ru"], shares, {int(language.scripts_of(["a"])[0]): np.array([True, True, False])})
+    together = model.word_scores(words)
+    alone = np.concatenate([model.word_scores([w]) for w in words])
+    np.testing.assert_allclose(together, alone, atol=1e-4)
+    assert (together[:3, 2] < -900).all() and together[3].min() > -900
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = {r.doc_id: r.lang for r in read_table(spark, folder, "documents").select("doc_id", "lang").collect()}
