@@ -1,7 +1,7 @@
 """Token ids on disk, compressed by an adaptive context-mixing range coder.
 
 File format: a Parquet table with one row per segment of whole documents, in ascending
-``doc_id`` order. A segment's ids are cut into blocks of ``BLOCK`` ids. Every block is coded by
+``doc_id`` order (null first). ``segment`` numbers are unique and rise in that order. A segment's ids are cut into blocks of ``BLOCK`` ids. Every block is coded by
 itself, with fresh statistics and a checksum of its ids, so any segment can be read alone.
 Spark writes the table, so a lost or repeated task leaves no broken files.
 
@@ -23,6 +23,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from starloom.session import ship_package
 BLOCK = 2048
 SEGMENT_IDS = 4_000_000  # a segment ends with the document that reaches it
 SLOTS = 2048  # contexts remembered per block and order
-SEGMENT = "first_doc long, id_bits int, docs array<long>, lengths array<long>, checksums array<long>, blocks array<binary>"
+SEGMENT = "segment long, id_bits int, docs array<long>, lengths array<long>, checksums array<long>, blocks array<binary>"
 FULL, LOW32, SHIFT = np.uint64(2**64 - 1), np.uint64(2**32 - 1), np.uint64(32)
 ONE = np.uint64(1)
 
@@ -235,17 +236,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def write(batches):
         encode = encoder(tokenizer_path, tokenizer.value).encode
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[int | None, bytes]] = []
         size = 0
+        number = TaskContext.get().partitionId() << 32  # partitions follow the order of doc_id
 
         def segment() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(p for _, p in held), "<u4")
             id_bits = (int(ids.max()) + 1).bit_length()
             blocks, checksums = encode_ids(ids, id_bits)
-            row = {"first_doc": held[0][0], "id_bits": id_bits, "docs": [d for d, _ in held], "lengths": [len(p) // 4 for _, p in held],
+            row = {"segment": number, "id_bits": id_bits, "docs": [d for d, _ in held], "lengths": [len(p) // 4 for _, p in held],
                    "checksums": checksums, "blocks": blocks}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("first_doc", pa.int64()), ("id_bits", pa.int32()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+                ("segment", pa.int64()), ("id_bits", pa.int32()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                 ("checksums", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))]))
 
         for batch in batches:
@@ -254,7 +256,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 size += len(held[-1][1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment()
-                    held, size = [], 0
+                    held, size, number = [], 0, number + 1
         if held:
             yield segment()
 
@@ -263,7 +265,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``first_doc``, ``place``, ``doc_id`` and ``ids`` (packed as little-endian unsigned 32-bit
+    """``segment``, ``place``, ``doc_id`` and ``ids`` (packed as little-endian unsigned 32-bit
     integers) of every document in the folder; ``place`` counts a segment's documents."""
     ship_package(spark)
 
@@ -276,12 +278,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 for at in range(0, len(ids), 1000):
                     some = ids[at:at + 1000]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["first_doc"]] * len(some)), pa.array(range(at, at + len(some)), pa.int64()),
+                        [pa.array([row["segment"]] * len(some)), pa.array(range(at, at + len(some)), pa.int64()),
                          pa.array(row["docs"][at:at + 1000], pa.int64()), pa.array(some, pa.binary())],
-                        ["first_doc", "place", "doc_id", "ids"])
+                        ["segment", "place", "doc_id", "ids"])
 
     return spark.read.schema(SEGMENT).parquet(path).mapInArrow(
-        read, "first_doc long, place long, doc_id long, ids binary")
+        read, "segment long, place long, doc_id long, ids binary")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -290,14 +292,13 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     Only segments, a few million ids each, are put in one order to number the ids."""
     segments = spark.read.schema(SEGMENT).parquet(path).select(
-        "first_doc", F.element_at("docs", -1).alias("last_doc"),
-        F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    order = Window.orderBy("first_doc", "last_doc").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("first_doc", "last_doc", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("_before"))
-    in_segment = Window.partitionBy("first_doc").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        "segment", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
+    order = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    starts = segments.select("segment", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("_before"))
+    in_segment = Window.partitionBy("segment").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     docs = read_token_files(spark, path).select(
-        "first_doc", "place", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        "segment", "place", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
     return docs.withColumn("_in", F.coalesce(F.sum("n_tokens").over(in_segment), F.lit(0))).join(
-        starts.select("first_doc", "_before"), "first_doc").select(
+        starts, "segment").select(
         "doc_id", (F.col("_before") + F.col("_in")).alias("start"), "n_tokens", "ids_crc32")

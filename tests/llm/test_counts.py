@@ -221,6 +221,18 @@ def test_token_files_hold_every_text_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_token_files_keep_documents_without_an_id_and_their_neighbours(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", 5)
+    rows = [(None, "one"), (None, "one"), (None, "one"), (3, "two words"), (7, None), (7, "three more words"), (7, "three more words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path = f"{scratch}/ids"
+    token_files.write_token_files(docs, path, jobs.tokenizer_file("byte_bpe_50k.json"))
+    out = sorted(token_files.token_index(spark, path).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in out] == [doc_id for doc_id, _ in rows]
+    assert Counter(r.ids_crc32 for r in out) == Counter(zlib.crc32(ids_of("byte_bpe_50k.json", t).tobytes()) for _, t in rows)
+    assert [r.start for r in out] == [sum(r.n_tokens for r in out[:i]) for i in range(len(out))]
+
+
 def test_language_model_scores(spark):
     from pyspark.sql import functions as F
 
