@@ -3,10 +3,11 @@
 A text (A-Z lower-cased) is a sequence of words and one end mark. Every word is a path of
 binary decisions in a Huffman tree of frequent words; other words take the path of an escape
 and are then spelled, letter by letter, in a second tree. Three predictors see each decision in
-a shorter or longer context (the words or letters before it), hashed into tables of counts that
-are learned from all training texts. Their predictions are mixed in the logistic domain by
-weights that are gated by the kind of decision, words or letters, and refined online while a text
-is read. The sum of the decisions' logarithms is the text's log probability.
+a shorter or longer context (the words or letters before it), by counts from all training texts.
+The counts are kept by 64-bit hashes of the contexts in a table that grows with the corpus; every block
+of texts is joined with the counts it needs. The predictions are mixed in the logistic domain by
+weights that are gated by the kind of decision, words or letters, and refined online
+while a text is read. The sum of the decisions' logarithms is the text's log probability.
 
 Beside it stands a plain unigram score from exact counts of all words of all training texts.
 Words are joined with their counts by 64-bit hash, packed by blocks of texts, so that neither a
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 import re
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -37,59 +37,83 @@ UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 END = "\n"  # can't be part of a word
 ESCAPE = "\n\n"
 BLOCK_CHARS = 8_000_000
-CHUNK_CHARS = 500_000  # texts turned into decisions together, about 100 bytes a character
+MODEL_CHARS = 4_000_000  # texts scored together by the model
+SLICE_CHARS = 4_000_000  # share of the corpus whose context counts are added up together
 ORDERS = 3
-TABLE_BITS = 22
-SLICE = 8192  # slots sent as one row
+PIECE = 12  # decisions of a path that are looked up together
 LETTERS_BEFORE = (2, 3, 5)  # letters that each order sees when a word is spelled
 CODEBOOK_WORDS = 150_000
 ALPHA = 0.1  # added to every count of the unigram score
 # For decisions on words and on letters: the orders' weights at the start, and how fast they change.
 START = ((0.4, 0.4, 0.4), (0.2, 0.4, 0.4))
 RATES = (0.1, 0.05)
+STEP = 16  # decisions that all texts take together
 FIRST_ROUND = 512  # decisions before the weights are refined for the first time
+SPELLED, RUNS = -1, -2  # beside code points in counts of letters
 
 
 def text_words(text: str | None) -> list[str]:
     return WORDS.findall((text or "").translate(UPPER_TO_LOWER))
 
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+
+
+def _scatter(keys: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 64-bit keys."""
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ (keys >> np.uint64(32))
+
+
 @dataclass
 class Tree:
-    """A Huffman tree: for symbol ``s``, ``start[s]`` and ``size[s]`` cut its path out of ``node``
-    and ``bit``."""
+    """A Huffman tree. Paths from the root are cut into pieces of up to ``PIECE`` decisions: for symbol
+    ``s``, ``start[s]`` and ``size[s]`` cut its pieces out of ``node`` (where a piece begins), ``bits``
+    (its decisions, the first one highest) and ``length``."""
 
     start: np.ndarray
     size: np.ndarray
     node: np.ndarray
-    bit: np.ndarray
+    bits: np.ndarray
+    length: np.ndarray
 
     @staticmethod
     def of(counts: list[int]) -> "Tree":
         heap = [(n, i) for i, n in enumerate(counts)]
         heapq.heapify(heap)
-        parent = np.zeros((2 * len(counts), 2), np.int64)
+        parent = [(0, 0)] * (2 * len(counts))
         made = len(counts)
         while len(heap) > 1:
             (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
             parent[left], parent[right] = (made, 0), (made, 1)
             heapq.heappush(heap, (a + b, made))
             made += 1
-        nodes, bits, size = [], [], []
+        pieces, size = [], []
         for symbol in range(len(counts)):
-            at, n = symbol, len(nodes)
+            at, path = symbol, []
             while at != made - 1:
-                at, bit = parent[at]
-                nodes.append(at - len(counts))
-                bits.append(bit)
-            size.append(len(nodes) - n)
+                path.append(parent[at])
+                at = parent[at][0]
+            path.reverse()
+            for i in range(0, len(path), PIECE):
+                part = path[i:i + PIECE]
+                pieces.append((part[0][0], sum(bit << (PIECE - 1 - k) for k, (_, bit) in enumerate(part)), len(part)))
+            size.append(-(-len(path) // PIECE))
         size = np.array(size, np.int64)
-        return Tree(np.cumsum(size) - size, size, np.array(nodes, np.int64), np.array(bits, bool))
+        node, bits, length = np.array(pieces, np.int64).T
+        return Tree(np.cumsum(size) - size, size, node.astype(np.uint64), bits.astype(np.uint64), length)
 
 
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All positions of the ranges, one after the other."""
-    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+@dataclass
+class Pieces:
+    """Path pieces of some texts' words or letters, in reading order."""
+
+    codes: np.ndarray  # order x piece: a hash of context and node, and in the low bits the decisions
+    length: np.ndarray  # decisions of each piece
+    text: np.ndarray  # the text it belongs to
 
 
 @dataclass
@@ -100,40 +124,31 @@ class Codebook:
     letter_tree: Tree
 
     @staticmethod
-    def of(counts: Counter) -> "Codebook":
-        """From word counts that include the end mark."""
-        top = [w for w, n in sorted(counts.items(), key=lambda x: (-x[1], x[0])) if w != END and n > 1][:CODEBOOK_WORDS]
-        words = {ESCAPE: 0, END: 1} | {w: i + 2 for i, w in enumerate(top)}
-        spelled = Counter({w: n for w, n in counts.items() if w not in words})
-        letters: Counter = Counter()
-        runs = 1
-        for w, n in spelled.items():
-            for c in w:
-                letters[ord(c)] += n
-            runs += n * sum(len(m[0]) - 2 for m in RUN.finditer(w))
-        letters.update(map(ord, set().union(*counts) - {END}))
+    def of(common: dict[str, int], ends: int, letters: dict[int, int], spelled: int, runs: int) -> "Codebook":
+        """From the counts of common words and end marks, and, of all other words, the counts of their
+        letters, of the words themselves and of letters that go on with a run."""
         known = {c: i + 3 for i, c in enumerate(sorted(letters))}
-        rest = sum(spelled.values()) + 1
-        return Codebook(words, known, Tree.of([rest, counts[END] + 1, *[counts[w] for w in top]]),
-                        Tree.of([rest, 1, runs, *[letters[c] for c in sorted(letters)]]))
+        return Codebook({ESCAPE: 0, END: 1} | {w: i + 2 for i, w in enumerate(common)}, known,
+                        Tree.of([spelled + 1, ends + 1, *common.values()]),
+                        Tree.of([spelled + 1, 1, runs + 1, *[letters[c] + 1 for c in known]]))
 
-    def decisions(self, texts: list[list[str]]) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
-        """For words and for letters: context slots (order x decision), bits, and decisions per
-        text. Also the natural log cost per text of letters that the codebook lacks."""
+    def pieces(self, texts: list[list[str]]) -> tuple[list[Pieces], np.ndarray]:
+        """For words and for letters, and the natural log cost per text of letters that the codebook lacks."""
         get = self.words.get
         flat = [w for text in texts for w in (*text, END)]
         sizes = np.array([len(t) + 1 for t in texts], np.int64)
         ids = np.array([get(w, 0) for w in flat], np.int64)
         text_of = np.repeat(np.arange(len(texts)), sizes)
+        new = np.flatnonzero(ids == 0)
+        spelled = [flat[i] for i in new.tolist()]
+        seen = ids.astype(np.uint64)
         first = np.cumsum(sizes) - sizes
-        before = np.concatenate(([1], ids[:-1]))
+        before = np.concatenate((seen[:1], seen[:-1]))
         before[first] = 1
-        second = np.concatenate(([1], before[:-1]))
+        second = np.concatenate((before[:1], before[:-1]))
         second[first] = 1
-        out = [self._stream(self.word_tree, ids, (np.zeros_like(ids), before, before * 65_599 + second), text_of, len(texts), 0)]
+        out = [self._pieces(self.word_tree, ids, (np.zeros_like(seen), before, _scatter(before) + second), text_of, 0)]
 
-        new = np.flatnonzero(ids == 0)
-        spelled = [flat[i] for i in new.tolist()]
         points = np.frombuffer("\n".join([*spelled, ""]).encode("utf-32-le", "replace"), "<u4").astype(np.int64)
         table = np.ones(max(int(points.max(initial=0)) + 1, 11), np.int64)
         for point, symbol in self.letters.items():
@@ -146,7 +161,7 @@ class Codebook:
         begins = np.concatenate(([0], ends[:-1] + 1)) if len(ends) else ends
         owner = np.repeat(text_of[new], ends - begins + 1)
         contexts = self._letters_before(symbols, begins)
-        out.append(self._stream(self.letter_tree, symbols, [contexts[n] for n in LETTERS_BEFORE], owner, len(texts), 1))
+        out.append(self._pieces(self.letter_tree, symbols, [contexts[n].astype(np.uint64) for n in LETTERS_BEFORE], owner, 1))
         unknown = np.bincount(owner[symbols == 1], minlength=len(texts)) * -21 * np.log(2)  # any code point
         return out, unknown
 
@@ -161,111 +176,226 @@ class Codebook:
         return out
 
     @staticmethod
-    def _stream(tree: Tree, symbols, contexts, text_of, texts: int, kind: int):
+    def _pieces(tree: Tree, symbols, contexts, text_of, kind: int) -> Pieces:
         size = tree.size[symbols]
         at = _ranges(tree.start[symbols], size)
-        node = tree.node[at].astype(np.uint32) * np.uint32(2 * 0x9E3779B1 % 2**32 + 1) + np.uint32(kind * 77_777)
-        slots = np.empty((ORDERS, len(at)), np.uint32)
+        node, bits = _scatter(tree.node[at] * np.uint64(2) + np.uint64(kind)), tree.bits[at]
+        codes = np.empty((ORDERS, len(at)), np.uint64)
         for k, context in enumerate(contexts):
-            mixed = ((context + k * 7919) * 0x5851F42D4C957F2D >> 13).astype(np.uint32)
-            slots[k] = ((np.repeat(mixed, size) ^ node) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - TABLE_BITS)
-        return slots, tree.bit[at], np.bincount(text_of, size, texts).astype(np.int64)
-
-
-def mixed_log_probability(tables: np.ndarray, slots: np.ndarray, bits: np.ndarray, sizes: np.ndarray,
-                          kind: int) -> np.ndarray:
-    """The natural log probability of each text's decisions of one kind (0 words, 1 letters). Every
-    text starts with the kind's weights; they are refined after 512 decisions, then after twice as many, and so on."""
-    total = np.zeros(len(sizes))
-    weights = np.repeat(np.array(START[kind], np.float32)[:, None], len(sizes), axis=1)
-    start, done, most = np.cumsum(sizes) - sizes, 0, FIRST_ROUND
-    while True:
-        going = np.flatnonzero(sizes > done)
-        if not len(going):
-            return total
-        size = np.minimum(sizes[going] - done, most)
-        at = _ranges(start[going] + done, size)
-        seen = [tables[k][slots[k][at]].astype(np.float32) for k in range(ORDERS)]
-        mixed = sum(np.repeat(weights[k, going], size) * seen[k] for k in range(ORDERS))
-        bit = bits[at]
+            place = _scatter(np.repeat(_scatter(context + np.uint64(k << 60)), size) + node)
+            codes[k] = place >> np.uint64(PIECE) << np.uint64(PIECE) | bits
+        return Pieces(codes, tree.length[at], np.repeat(text_of, size))
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in rising order, and each code's place among them."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(codes), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], place
+
+
+def path_logits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For distinct codes in rising order and how often each occurs in training texts: the logits of
+    each code's decisions, one column per decision. Codes that share a context and their first
+    decisions lie side by side, so a decision's counts are sums of neighbours."""
+    out = np.empty((len(codes), PIECE), np.float16)
+    taken = counts.astype(np.float32)
+    for depth in range(PIECE - 1, -1, -1):
+        shared = codes >> np.uint64(PIECE - depth)
+        first = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1])))
+        here = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(codes))).astype(np.float32)
+        out[:, depth] = np.log((taken + 0.3) / (here - taken + 0.3))
+        taken = here
+    return out
+
+
+def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces, texts: int, kind: int) -> np.ndarray:
+    """The natural log probability of each text's decisions of one kind (0 words, 1 letters).
+    ``places`` (order x piece) are rows of ``logits``. Every text starts with the kind's weights, which
+    are refined after 512 decisions, then after twice as many, and so on."""
+    sizes = np.bincount(pieces.text, pieces.length, texts).astype(np.int64)
+    steps = -(-sizes // STEP)
+    longest = np.argsort(-steps, kind="stable")
+    rank = np.empty(texts, np.int64)
+    rank[longest] = np.arange(texts)
+    going = np.cumsum(np.bincount(steps, minlength=1)[::-1])[::-1][1:]  # texts that take step 0, 1, ...
+    begin = np.concatenate(([0], np.cumsum(going)))
+    # Decisions lie in rows of STEP, by step and then by rank; what is left of a last row stays 0.
+    inside = _ranges(np.zeros(texts, np.int64), sizes)
+    row = begin[inside // STEP] + np.repeat(rank, sizes)
+    target = row * STEP + inside % STEP
+    column = _ranges(np.zeros(len(pieces.length), np.int64), pieces.length)
+    seen = np.zeros((ORDERS, int(begin[-1]) * STEP), np.float16)
+    for k in range(ORDERS):
+        seen[k, target] = logits[np.repeat(places[k], pieces.length), column]
+    seen = seen.reshape(ORDERS, -1, STEP)
+    weights = np.repeat(np.array(START[kind], np.float32)[:, None], texts, axis=1)
+    total = np.zeros(texts)
+    slope, done, most = np.zeros_like(weights), 0, FIRST_ROUND
+    for a, n in zip(begin.tolist(), going.tolist(), strict=False):
+        x = seen[:, a:a + n].astype(np.float32)
+        mixed = np.einsum("kn,kns->ns", weights[:, :n], x)
         chance = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
-        first = np.cumsum(size) - size
-        total[going] += np.add.reduceat(np.log(np.where(bit, chance, 1 - chance)).astype(np.float64), first)
-        error = bit - chance
-        for k in range(ORDERS):
-            weights[k, going] += RATES[kind] * np.add.reduceat(error * seen[k], first) / np.sqrt(size)
-        done, most = done + most, most * 2
+        total[:n] += np.log(chance).sum(axis=1)
+        slope[:, :n] += np.einsum("ns,kns->kn", 1 - chance, x)
+        done += STEP
+        if done == most:
+            weights += RATES[kind] * slope / np.sqrt(most)
+            slope[:], done, most = 0, 0, most * 2
+    return total[rank] + (steps * STEP - sizes) * np.log(2)
 
 
 def learn_codebook(train: DataFrame, max_texts: int = 15_000) -> Codebook:
-    """The two trees, from about ``max_texts`` training texts at most. The trees only fix how
-    words are written as decisions; what is likely is learned from all texts."""
-    rows = train.count()
-    share = int(1_000_000 * min(1.0, max_texts / max(rows, 1)))
-
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update((*text_words(text.as_py()), END))
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
-                                         ["word", "n"])
-
-    words = (train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text")
-             .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(3 * CODEBOOK_WORDS).toArrow())
-    return Codebook.of(Counter(dict(zip(words["word"].to_pylist(), words["n"].to_pylist(), strict=True))))
-
-
-def learn_tables(train: DataFrame, codebook: Codebook) -> np.ndarray:
-    """The predictors: for each order and slot, the logit of a set bit in all training texts."""
-    book = train.sparkSession.sparkContext.broadcast(codebook)
+    """The two trees, from the words of about ``max_texts`` training texts at most: the ``CODEBOOK_WORDS`` most frequent ones
+    that occur twice have paths of their own. The trees only fix how words are written as decisions."""
+    share = int(1_000_000 * min(1.0, max_texts / max(train.count(), 1)))
+    train = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
 
     def count(batches):
-        counts = np.zeros((ORDERS, 2 << TABLE_BITS), np.int32)
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for a, b in in_chunks(texts, CHUNK_CHARS):
-                streams = book.value.decisions([text_words(t) for t in texts[a:b]])[0]
-                for k in range(ORDERS):
-                    seen = np.concatenate([slots[k] * np.uint32(2) + bits for slots, bits, _ in streams])
-                    counts[k] += np.bincount(seen, minlength=2 << TABLE_BITS)
-        parts = counts.reshape(-1, 2 * SLICE)
-        used = np.flatnonzero(parts.any(axis=1))
-        for at in range(0, len(used), 64):
-            some = used[at:at + 64]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array([zlib.compress(parts[i].tobytes(), 1) for i in some], pa.binary())],
-                ["slice", "counts"])
-
-    def add(batches):
-        """Rows come sorted by slice: one running sum is held at a time."""
-        last, total = None, None
+            for a, b in in_chunks(texts, BLOCK_CHARS):
+                seen: Counter = Counter()
+                for text in texts[a:b]:
+                    seen.update((*text_words(text), END))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+
+    words = stage(train.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                  "training_words")
+    top = words.where((F.col("n") > 1) & (F.col("word") != END)).orderBy(F.desc("n"), "word").limit(CODEBOOK_WORDS).toArrow()
+    common = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
+    ends = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
+    known = train.sparkSession.sparkContext.broadcast(frozenset(common))
+
+    def spell(batches):
         for batch in batches:
-            done = []
-            for i, packed in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
-                part = np.frombuffer(zlib.decompress(packed.as_py()), np.int32)
-                if i != last:
-                    if last is not None:
-                        done.append((last, total))
-                    last, total = i, np.zeros(2 * SLICE, np.int64)
-                total += part
-            yield logits(done)
-        if last is not None:
-            yield logits([(last, total)])
-
-    def logits(sums):
-        packed = [np.log((t[1::2] + 0.3) / (t[::2] + 0.3)).astype(np.float16).tobytes() for _, t in sums]
-        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in sums], pa.int64()), pa.array(packed, pa.binary())],
-                                          ["slice", "logits"])
+            sums = spelling_counts(zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True), known.value)
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.int64())],
+                                             ["letter", "n"])
+
+    sums = words.where(F.col("word") != END).mapInArrow(spell, "letter long, n long").groupBy("letter").agg(F.sum("n")).collect()
+    letters = dict(map(tuple, sums))
+    spelled, runs = letters.pop(SPELLED, 0), letters.pop(RUNS, 0)
+    return Codebook.of(common, ends, letters, spelled, runs)
+
+
+def spelling_counts(words, common) -> Counter:
+    """Letters (code points) in words with their counts; only words that aren't common add to them.
+    ``SPELLED`` counts these words and ``RUNS`` their letters that go on with a run."""
+    sums: Counter = Counter()
+    for w, n in words:
+        n = 0 if w in common else n
+        for c in w:
+            sums[ord(c)] += n
+        if n:
+            sums[SPELLED] += n
+            sums[RUNS] += n * sum(len(m[0]) - 2 for m in RUN.finditer(w))
+    return sums
+
+
+def _groups(batches, key: str):
+    """The rows of each key as one table; rows come sorted by key."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if a == b:
+                continue
+            if held and keys[a] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = keys[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed byte by byte: all first bytes, all second bytes ..."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int, width: int, kind: str) -> np.ndarray:
+    """``size`` rows of ``width`` bytes."""
+    planes = np.frombuffer(pa.decompress(packed, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind)
+
+
+def model_scores(docs: DataFrame, codebook: Codebook) -> DataFrame:
+    """``doc_id``, ``score`` (log10 probability by the mixing model) and ``bytes`` of every text.
+
+    Texts are dealt into blocks. A block asks once for each of its codes and says how often its training
+    texts hold it; the codes of all blocks meet by slices of the hash range, where they are added up, and
+    the logits go back to the blocks. Blocks and slices both become more as the corpus grows."""
+    book = docs.sparkSession.sparkContext.broadcast(codebook)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    slice_bits = max(8, (chars // SLICE_CHARS).bit_length())
+    shift = np.uint64(64 - slice_bits)
+    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(chars // MODEL_CHARS + 1)).alias("block"), "doc_id", "held_out", "text")
+
+    def codes_of(texts: list[str | None]):
+        streams, unknown = book.value.pieces([text_words(t) for t in texts])
+        codes, places = distinct(np.concatenate([s.codes.reshape(-1) for s in streams]))
+        return streams, unknown, codes, places
+
+    def ask(batches):
+        for table in _groups(batches, "block"):
+            block, learns = table["block"][0].as_py(), ~np.array(table["held_out"].to_pylist(), bool)
+            streams, _, codes, places = codes_of(table["text"].to_pylist())
+            training = np.concatenate([np.tile(learns[s.text], ORDERS) for s in streams])
+            counts = np.bincount(places[training], minlength=len(codes)).astype("<u4")
+            slices = (codes >> shift).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(codes)]
+            rows = [(int(slices[a]), block, b - a, _pack(np.diff(codes[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
+                    for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()),
+                                                strict=True)], ["slice", "block", "size", "codes", "counts"])
+
+    def answer(batches):
+        for table in _groups(batches, "slice"):
+            sizes = table["size"].to_pylist()
+            codes, places = distinct(np.concatenate(
+                [np.cumsum(_unpack(c.as_py(), n, 8, "<u8"), dtype=np.uint64) for c, n in zip(table["codes"], sizes, strict=True)]))
+            counts = np.concatenate([_unpack(c.as_py(), n, 4, "<u4")[:, 0] for c, n in zip(table["counts"], sizes, strict=True)])
+            logits = path_logits(codes, np.bincount(places, counts, len(codes)).astype(np.int64))
+            ends = np.cumsum(sizes).tolist()
+            for block, a, b in zip(table["block"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block], pa.int64()), table["slice"][:1].combine_chunks(), pa.array([b - a], pa.int64()),
+                     pa.array([pa.compress(logits[places[a:b]].tobytes(), "zstd", asbytes=True)], pa.binary())], ["block", "slice", "size", "logits"])
 
-    tables = np.zeros((ORDERS << TABLE_BITS) // SLICE * SLICE, np.float16).reshape(-1, SLICE)
-    learned = (train.select("text").mapInArrow(count, "slice long, counts binary").repartition("slice")
-               .sortWithinPartitions("slice").mapInArrow(add, "slice long, logits binary"))
-    for batch in learned.toArrow().to_batches():  # a fixed size, whatever the corpus holds
-        for i, packed in zip(batch["slice"].to_pylist(), batch["logits"].to_pylist(), strict=True):
-            tables[i] = np.frombuffer(packed, np.float16)
-    return tables.reshape(ORDERS, -1)
+    def score(batches):
+        for table in _groups(batches, "block"):
+            asked = table["slice"].to_numpy() < 0
+            own = table.filter(pa.array(asked))
+            texts, answers = own["text"].to_pylist(), table.filter(pa.array(~asked))
+            logits = np.frombuffer(b"".join(
+                [pa.decompress(p.as_py(), 2 * PIECE * n, "zstd", asbytes=True)
+                 for p, n in zip(answers["logits"], answers["size"].to_pylist(), strict=True)]), "<f2").reshape(-1, PIECE)
+            streams, total, _, places = codes_of(texts)
+            at = 0
+            for kind, pieces in enumerate(streams):
+                size = pieces.codes.size
+                total = total + mixed_log_probability(logits, places[at:at + size].reshape(ORDERS, -1), pieces, len(texts), kind)
+                at += size
+            size = [len((t or "").encode("utf-8", "replace")) for t in texts]
+            yield pa.RecordBatch.from_arrays([own["doc_id"].combine_chunks(), pa.array(total / np.log(10)), pa.array(size, pa.int64())],
+                                             ["doc_id", "score", "bytes"])
+
+    answers = (texts.repartition("block").sortWithinPartitions("block")
+               .mapInArrow(ask, "slice long, block long, size long, codes binary, counts binary")
+               .repartition("slice").sortWithinPartitions("slice")
+               .mapInArrow(answer, "block long, slice long, size long, logits binary"))
+    both = texts.select("block", F.lit(-1).cast("long").alias("slice"), "doc_id", "text").unionByName(answers, allowMissingColumns=True)
+    return both.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(score, "doc_id long, score double, bytes long")
 
 
 def unigram_sums(docs: DataFrame) -> DataFrame:
@@ -370,25 +500,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sums = stage(unigram_sums(docs), "unigram_sums")
     tokens, words = sums.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_words")).first()
     tokens, words = tokens or 0, words or 0
-    train = docs.where(~F.col("held_out"))
-    codebook = learn_codebook(train)
-    model = spark.sparkContext.broadcast((codebook, learn_tables(train, codebook)))
-
-    def score(batches):
-        book, tables = model.value
-        for batch in batches:
-            texts, found, size = batch["text"].to_pylist(), [], []
-            for a, b in in_chunks(texts, CHUNK_CHARS):
-                streams, total = book.decisions([text_words(t) for t in texts[a:b]])
-                for kind, (slots, bits, sizes) in enumerate(streams):
-                    total = total + mixed_log_probability(tables, slots, bits, sizes, kind)
-                found.append(total / np.log(10))
-                size += [len((t or "").encode("utf-8", "replace")) for t in texts[a:b]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.concatenate(found) if found else [], pa.float64()), pa.array(size, pa.int64())],
-                ["doc_id", "score", "bytes"])
-
-    scores = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, bytes long")
+    scores = model_scores(docs, learn_codebook(docs.where(~F.col("held_out"))))
     bits = F.col("score") * F.lit(-float(np.log2(10)))
     return sums.join(scores, "doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

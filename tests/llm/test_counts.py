@@ -233,6 +233,25 @@ def test_token_files_keep_documents_without_an_id_and_their_neighbours(spark, sc
     assert [r.start for r in out] == [sum(r.n_tokens for r in out[:i]) for i in range(len(out))]
 
 
+def test_contexts_dont_share_counts():
+    words = {f"w{i}": 1 for i in range(100_000)}
+    pieces = context_mixing.Codebook.of(words, 1, {}, 0, 0).pieces([list(words)])[0][0]
+    begins = np.flatnonzero(np.diff(pieces.text, prepend=-1) | (pieces.length == context_mixing.PIECE))
+    contexts = pieces.codes[1, begins] >> np.uint64(context_mixing.PIECE)
+    assert len(np.unique(contexts)) == len(contexts)
+
+
+def test_path_logits_equal_plain_counts():
+    rng, bits = np.random.default_rng(3), context_mixing.PIECE
+    codes = np.unique(rng.integers(0, 4 << bits, 500).astype(np.uint64))
+    counts = rng.integers(0, 9, len(codes))
+    got = context_mixing.path_logits(codes, counts)
+    for i in range(0, len(codes), 37):
+        for depth in range(bits):
+            here, taken = (counts[codes >> np.uint64(d) == codes[i] >> np.uint64(d)].sum() for d in (bits - depth, bits - depth - 1))
+            assert got[i, depth] == pytest.approx(math.log((taken + 0.3) / (here - taken + 0.3)), abs=0.01)
+
+
 def test_language_model_scores(spark):
     from pyspark.sql import functions as F
 
