@@ -141,7 +141,8 @@ class Codebook:
         text_of = np.repeat(np.arange(len(texts)), sizes)
         new = np.flatnonzero(ids == 0)
         spelled = [flat[i] for i in new.tolist()]
-        seen = ids.astype(np.uint64)
+        seen = ids.astype(np.uint64)  # as a context, a word outside the tree is its own hash
+        seen[new] = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in spelled], np.uint64)
         first = np.cumsum(sizes) - sizes
         before = np.concatenate((seen[:1], seen[:-1]))
         before[first] = 1
@@ -249,12 +250,9 @@ def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces
     return total[rank] + (steps * STEP - sizes) * np.log(2)
 
 
-def learn_codebook(train: DataFrame, max_texts: int = 15_000) -> Codebook:
-    """The two trees, from the words of about ``max_texts`` training texts at most: the ``CODEBOOK_WORDS`` most frequent ones
+def learn_codebook(train: DataFrame) -> Codebook:
+    """The two trees, from the words of all training texts: the ``CODEBOOK_WORDS`` most frequent ones
     that occur twice have paths of their own. The trees only fix how words are written as decisions."""
-    share = int(1_000_000 * min(1.0, max_texts / max(train.count(), 1)))
-    train = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-
     def count(batches):
         for batch in batches:
             texts = batch["text"].to_pylist()

@@ -233,6 +233,19 @@ def test_token_files_keep_documents_without_an_id_and_their_neighbours(spark, sc
     assert [r.start for r in out] == [sum(r.n_tokens for r in out[:i]) for i in range(len(out))]
 
 
+def test_codebook_counts_the_words_of_all_texts(spark):
+    train = spark.range(20_000).selectExpr("id doc_id", "concat('w', id div 2) text")
+    book = context_mixing.learn_codebook(train)
+    assert set(book.words) == {context_mixing.ESCAPE, context_mixing.END, *(f"w{i}" for i in range(10_000))}
+
+
+def test_words_outside_the_tree_are_contexts_of_their_own():
+    book = context_mixing.Codebook.of({"a": 5}, 3, {ord("x"): 4, ord("y"): 4}, 4, 0)
+    words = book.pieces([["x", "a"], ["y", "a"], ["x", "a"]])[0][0]
+    after = words.codes[1].reshape(3, -1)[:, 1]  # "a" after one known word
+    assert after[0] == after[2] != after[1]
+
+
 def test_contexts_dont_share_counts():
     words = {f"w{i}": 1 for i in range(100_000)}
     pieces = context_mixing.Codebook.of(words, 1, {}, 0, 0).pieces([list(words)])[0][0]
