@@ -6,8 +6,8 @@ and are then spelled, letter by letter, in a second tree. Three predictors see e
 a shorter or longer context (the words or letters before it), by counts from all training texts.
 The counts are kept by 64-bit hashes of the contexts in a table that grows with the corpus; every block
 of texts is joined with the counts it needs. The predictions are mixed in the logistic domain by
-weights that are gated by the kind of decision, words or letters, and refined online
-while a text is read. The sum of the decisions' logarithms is the text's log probability.
+weights that are gated by the kind of decision, words or letters, and refined online, every few
+decisions, while a text is read. The sum of the decisions' logarithms is the text's log probability.
 
 Beside it stands a plain unigram score from exact counts of all words of all training texts.
 Words are joined with their counts by 64-bit hash, packed by blocks of texts, so that neither a
@@ -46,9 +46,8 @@ CODEBOOK_WORDS = 150_000
 ALPHA = 0.1  # added to every count of the unigram score
 # For decisions on words and on letters: the orders' weights at the start, and how fast they change.
 START = ((0.4, 0.4, 0.4), (0.2, 0.4, 0.4))
-RATES = (0.1, 0.05)
-STEP = 16  # decisions that all texts take together
-FIRST_ROUND = 512  # decisions before the weights are refined for the first time
+RATES = (0.01, 0.005)
+STEP = 16  # decisions between two refinements of the weights
 SPELLED, RUNS = -1, -2  # beside code points in counts of letters
 
 
@@ -217,7 +216,7 @@ def path_logits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces, texts: int, kind: int) -> np.ndarray:
     """The natural log probability of each text's decisions of one kind (0 words, 1 letters).
     ``places`` (order x piece) are rows of ``logits``. Every text starts with the kind's weights, which
-    are refined after 512 decisions, then after twice as many, and so on."""
+    are refined after every ``STEP`` decisions; all texts take each step together."""
     sizes = np.bincount(pieces.text, pieces.length, texts).astype(np.int64)
     steps = -(-sizes // STEP)
     longest = np.argsort(-steps, kind="stable")
@@ -236,17 +235,12 @@ def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces
     seen = seen.reshape(ORDERS, -1, STEP)
     weights = np.repeat(np.array(START[kind], np.float32)[:, None], texts, axis=1)
     total = np.zeros(texts)
-    slope, done, most = np.zeros_like(weights), 0, FIRST_ROUND
     for a, n in zip(begin.tolist(), going.tolist(), strict=False):
         x = seen[:, a:a + n].astype(np.float32)
         mixed = np.einsum("kn,kns->ns", weights[:, :n], x)
         chance = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
         total[:n] += np.log(chance).sum(axis=1)
-        slope[:, :n] += np.einsum("ns,kns->kn", 1 - chance, x)
-        done += STEP
-        if done == most:
-            weights += RATES[kind] * slope / np.sqrt(most)
-            slope[:], done, most = 0, 0, most * 2
+        weights[:, :n] += RATES[kind] * np.einsum("ns,kns->kn", 1 - chance, x)
     return total[rank] + (steps * STEP - sizes) * np.log(2)
 
 

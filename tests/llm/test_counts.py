@@ -265,6 +265,24 @@ def test_path_logits_equal_plain_counts():
             assert got[i, depth] == pytest.approx(math.log((taken + 0.3) / (here - taken + 0.3)), abs=0.01)
 
 
+def test_weights_are_refined_from_the_first_decisions_on():
+    rng = np.random.default_rng(4)
+    lengths, owner = rng.integers(1, 13, 90), np.repeat([0, 2, 3], [5, 25, 60])
+    logits = rng.normal(1, 2, (40, context_mixing.PIECE)).astype(np.float16)
+    places = rng.integers(0, 40, (3, 90))
+    pieces = context_mixing.Pieces(np.zeros((3, 90), np.uint64), lengths, owner)
+    got = context_mixing.mixed_log_probability(logits, places, pieces, 4, 0)
+    for text in range(4):
+        seen = np.array([logits[places[:, i], d] for i in np.flatnonzero(owner == text) for d in range(lengths[i])], float)
+        weights, total = np.array(context_mixing.START[0]), 0.0
+        for at in range(0, len(seen), context_mixing.STEP):
+            x = seen[at:at + context_mixing.STEP]
+            chance = 1 / (1 + np.exp(-x @ weights))
+            total += np.log(chance).sum()
+            weights = weights + context_mixing.RATES[0] * (1 - chance) @ x
+        assert got[text] == pytest.approx(total, rel=1e-3)
+
+
 def test_language_model_scores(spark):
     from pyspark.sql import functions as F
 
