@@ -25,8 +25,10 @@ WINDOW = 20
 # Character classes, the first that fits counts, and the entropy in bits a character from
 # which a window of 20 is taken for random.
 CLASSES = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9_-]+$", 3.6), (r"^[A-Za-z0-9_-]+$", 3.7), (r"", 3.8))
-# Not secret: no digit at all, digits and marks only, paths and dashed words, UUIDs.
-ALLOWED = (r"^[^0-9]+$", r"^[0-9+/_-]+$", r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
+# Letters that look like words: of one case, capitalised, or camel case.
+WORDLIKE = r"^(?!.*([a-z][A-Z](?![a-z])|[A-Z]{2}[a-z]))"
+# Not secret: words without digits, digits and marks only, paths and dashed words, UUIDs.
+ALLOWED = (WORDLIKE + r"[^0-9]+$", r"^[0-9+/_-]+$", WORDLIKE + r"/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
            r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$")
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 

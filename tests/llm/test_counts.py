@@ -118,6 +118,14 @@ def test_secrets_equal_plain_patterns(spark):
     assert out[random_key].spans == "entropy:4:28"
 
 
+def test_keys_without_digits_are_found_and_words_are_not(spark):
+    # Made-up keys.
+    keys = ["ZxQkqLmTPwVRtbYvGBnJHdMc", "qWeRTyuIOpaSDfgHJklZ", "ZxQkqLmTPw/VRtbYvGBnJHdMc"]
+    words = ["internationalisationproblem", "UNCOPYRIGHTABLE_DERMATOGLYPHICS", "getUserProfileByNumberAndKey", "/var/lib/Some-Quick/jumpedWolf"]
+    out = by_id(secrets.secret_report(documents(spark, [f"see {s} here" for s in keys + words])))
+    assert [out[i].spans for i in range(len(out))] == [f"entropy:4:{4 + len(k)}" for k in keys] + [""] * len(words)
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     # Made-up credentials.
     rows = ["é password=abcdef1 and AKIA" + "Z9" * 8 + " end", "clean text", None, ""]
