@@ -6,13 +6,14 @@ is dealt again by weight among the others until none is above its cap.
 
 A source's documents are then taken as often as the whole part of target / size says. For the
 rest, documents are taken once more in a seeded order until the target is reached. That order
-has 1,024 steps, so that it needs no sort of a source: steps before the target are taken whole
-and the documents of the one step that straddles it give an equal fraction of their words.
+has 1,024 steps, so that it needs no sort of a source: steps before the target are taken whole.
+Only the documents of the one step that straddles it are sorted; they are taken whole, too, up to
+the one that reaches the target, which gives its first words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sinks.staging import stage
@@ -66,7 +67,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0,
     """
     sized = stage(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS)).alias("step")), "mixture_sizes")
+        F.xxhash64("doc_id", F.lit(seed)).alias("order")).withColumn("step", F.pmod("order", F.lit(STEPS))), "mixture_sizes")
     weighted = weights_by_position(sized, weights)
     targets = source_targets(sized, weighted, share, max_epochs)
     steps = sized.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
@@ -76,13 +77,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0,
             .join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
             .withColumn("whole", rate)
             .withColumn("open", F.col("target") - F.col("whole") * F.col("source_size") - F.col("before"))
-            .withColumn("part", F.when(F.col("step_size") > 0, F.greatest(F.lit(0.0), F.least(
-                F.lit(1.0), F.col("open") / F.col("step_size")))).otherwise(0.0))
-            .select(F.col("source").alias("_s"), F.col("step").alias("_step"), "source_size", "target", "whole", "part"))
+            .select(F.col("source").alias("_s"), F.col("step").alias("_step"), "step_size", "source_size", "target", "whole", "open"))
     plan = stage(plan, "mixture_plan")
-    taken = F.col("whole") * F.col("size") + F.round(F.col("part") * F.col("size"))
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("_s")) & (F.col("step") == F.col("_step"))).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    straddles = (F.col("open") > 0) & (F.col("open") < F.col("step_size"))
+    in_step = Window.partitionBy("source").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+
+    def taken(steps: DataFrame, more: Column) -> DataFrame:
+        found = sized.join(steps, F.col("source").eqNullSafe(F.col("_s")) & (F.col("step") == F.col("_step")))
+        return found.select("doc_id", "size", "source_size", "target",
+                            (F.col("whole") * F.col("size") + more).cast("long").alias("taken"))
+
+    left = F.round(F.col("open")) - F.coalesce(F.sum("size").over(in_step), F.lit(0))
+    return taken(plan.where(~straddles), F.when(F.col("open") > 0, F.col("size")).otherwise(0)).unionByName(
+        taken(plan.where(straddles), F.greatest(F.lit(0), F.least(F.col("size"), left))))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, max_epochs: float = 2.0,

@@ -206,6 +206,18 @@ def test_mixture_meets_water_filled_targets(spark):
     assert +words == {r.doc_id: r.taken for r in out if r.taken} and mixed.columns == docs.columns
 
 
+def test_mixture_cuts_one_document_of_a_source_at_most(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "STEPS", 2)
+    docs = documents(spark, texts(200))
+    source = {r.doc_id: r.source for r in docs.collect()}
+    out = mixture.mix_sources(docs, (5.0, 2.0, 1.0), 0.7, 2.0).collect()
+    cut = Counter(source[r.doc_id] for r in out if r.size and r.taken % r.size)
+    assert cut and max(cut.values()) == 1
+    for s in set(source.values()):
+        some = [r for r in out if source[r.doc_id] == s]
+        assert sum(r.taken for r in some) == pytest.approx(some[0].target, abs=1)
+
+
 @pytest.mark.parametrize("bits", [3, 16, 32])
 def test_ids_survive_the_range_coder(bits):
     rng = np.random.default_rng(bits)
