@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    bpe,
     context_mixing,
     language,
     mixture,
@@ -24,6 +25,7 @@ from starloom.llm import (
     token_files,
     toxicity,
     vectors,
+    whitening,
 )
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
@@ -109,3 +111,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by two differing bits or fewer."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, SIMHASH_BITS)
     return found.select("doc_id", simhash.hex_fingerprint("bits").alias("fingerprint"), "component_id")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on their first 16 principal directions, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
+
+
+def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the decoded text."""
+    return bpe.round_trip_digests(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
