@@ -7,8 +7,8 @@ are put in a row again, which gives exactly the ids of the whole text. Fragments
 come back often, so a worker keeps the ids of those it has met, and a string of any length is
 encoded in time proportional to it.
 
-White space is the commonest certain cut where a tokenizer drops it; its words are looked up as
-they stand in the text. Within words, the tokenizer's own rules for splitting apply first.
+White space is the commonest certain cut where a tokenizer drops it; words are looked up as they
+stand in the text. Within words, the tokenizer's own rules for splitting apply first.
 """
 
 from __future__ import annotations
@@ -19,19 +19,30 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tokens import in_chunks, read_tokenizer
+from starloom.llm.tokens import read_tokenizer
 from starloom.session import ship_package
 
 # Words kept per worker, about 200 bytes each; a full cache starts anew.
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
+CHUNK = 2_000_000  # bytes of text or ids worked on at a time
 LETTERS = 512  # byte-level vocabularies write the 256 bytes as characters below this
 
 _encoders: dict[str, "FragmentEncoder"] = {}
 
 
+def byte_letters() -> np.ndarray:
+    """The character that stands for each byte in byte-level vocabularies: visible ones of Latin-1 for
+    themselves, the others numbered from 256."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = np.arange(256)
+    letters[np.setdiff1d(letters, visible)] = 256 + np.arange(256 - len(visible))
+    return letters
+
+
 class FragmentEncoder:
     """Encodes texts fragment by fragment with the rules of a tokenizer file."""
 
@@ -47,85 +58,114 @@ class FragmentEncoder:
         if any(t[k] for t in special for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("special tokens must be matched as they are written")
 
-        def fragments_with(suffix: str | None) -> Tokenizer:
+        def encoder_of(pre_tokenizer, suffix: str | None) -> Tokenizer:
             bare = Tokenizer.from_str(json.dumps(
                 {"version": "1.0", "added_tokens": [], "model": model | {"end_of_word_suffix": suffix}}))
-            bare.pre_tokenizer = Split(" ", "removed")
+            bare.pre_tokenizer = pre_tokenizer
             return bare
 
         whole, suffix = Tokenizer.from_str(tokenizer_json), model.get("end_of_word_suffix")
         self.normalizer, self.pre_tokenizer = whole.normalizer, whole.pre_tokenizer
         self.drops_space = whole.encode(" \n ", add_special_tokens=False).ids == []
+        self.uncut = encoder_of(self.pre_tokenizer, suffix)
         # Only a word's last fragment carries the mark that ends words.
-        self.inner, self.last = fragments_with(None), fragments_with(suffix)
+        self.last = encoder_of(Split(" ", "removed"), suffix)
+        self.inner = encoder_of(Split(" ", "removed"), None) if suffix else self.last
         self.joined = np.zeros((LETTERS, LETTERS), bool)
         for token in model["vocab"]:
             letters = [ord(c) for c in token.removesuffix(suffix or "")]
             self.joined[letters[:-1], letters[1:]] = True
         self.joined[ord(" ")] = self.joined[:, ord(" ")] = True  # already apart
+        self.certain = ~self.joined[np.ix_(byte_letters(), byte_letters())]
+        self.certain[ord(" ")] = self.certain[:, ord(" ")] = False
+        for a, b in np.argwhere(self.certain[:128, :128]).tolist():  # where the tokenizer's own rules split anyway
+            self.certain[a, b] = len(self.pre_tokenizer.pre_tokenize_str(chr(a) + chr(b))) == 1
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in special}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words: dict[str, bytes] = {"": b""}
 
-    def _fragment_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words in the vocabulary's letters, and how many each word has."""
-        text = " ".join(parts)
-        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        cuts = [0, *(np.flatnonzero(~self.joined[letters[:-1], letters[1:]]) + 1).tolist(), len(text)]
-        # The text between two cuts ends in the beginning of a word and begins with the end of one.
-        inner, last, order, part = [], [], [], 0
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            *ends, begins = text[a:b].split(" ")
-            last += ends
-            order += [(part + i, True) for i in range(len(ends))]
-            part += len(ends)
-            (last if b == len(text) else inner).append(begins)
-            order.append((part, b == len(text)))
-        owner, is_last = np.array([o for o, _ in order]), np.array([e for _, e in order])
+    def _cut(self, words: list[str]) -> list[bytes]:
+        """Ids of normalised words, each fragment between two certain cuts encoded by itself. Several
+        words at once must be free of white space."""
+        text = " ".join(words)
+        parts = self.pre_tokenizer.pre_tokenize_str(text)
+        if not parts:
+            return [b""] * len(words)
+        spelled = " ".join([part for part, _ in parts])
+        letters = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
+        cuts = np.flatnonzero(~self.joined[letters[:-1], letters[1:]]) + 1
+        marked = "\0".join([spelled[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(spelled)], strict=True)])
+        fragments = marked.replace("\0", "\0 ").split(" ")  # only those inside a word keep the mark
+        is_last = np.array([not f.endswith("\0") for f in fragments])
         ids, places = [], []
-        for some, model, here in ((inner, self.inner, ~is_last), (last, self.last, is_last)):
-            found = model.encode(" ".join(some), add_special_tokens=False)
+        for model, here in ((self.last, is_last), (self.inner, ~is_last)):
+            at = np.flatnonzero(here)
+            found = model.encode(" ".join([fragments[i].rstrip("\0") for i in at]), add_special_tokens=False)
             ids.append(np.array(found.ids, "<u4"))
-            places.append(np.flatnonzero(here)[np.array(found.word_ids, np.int64)])
+            places.append(at[np.array(found.word_ids, np.int64)])
         place = np.concatenate(places)
-        return np.concatenate(ids)[np.argsort(place, kind="stable")], np.bincount(owner[place], minlength=len(parts))
+        packed = np.concatenate(ids)[np.argsort(place, kind="stable")].tobytes()
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])[1:-1]
+        part_word = np.searchsorted(starts, [at for _, (at, _) in parts], side="right")
+        fragment_part = np.cumsum(np.concatenate([[0], is_last[:-1]])).astype(np.int64)
+        ends = 4 * np.cumsum(np.bincount(part_word[fragment_part[place]], minlength=len(words)))
+        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _span(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        return self._cut([text if self.normalizer is None else self.normalizer.normalize_str(text)])[0]
 
-    def _spans(self, spans: list[str]) -> list[bytes]:
-        """Ids of texts without special tokens; several at once if white space keeps them apart."""
-        text = " ".join(spans)
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space or special tokens, for a tokenizer that drops white space."""
+        text = " ".join(words)
         if self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
-        if len(spans) > 1 and (text.count(" ") != len(spans) - 1 or not self.drops_space):
-            return [self._spans([s])[0] for s in spans]  # a span with white space of its own
-        parts = self.pre_tokenizer.pre_tokenize_str(text)
-        if not parts:
-            return [b""] * len(spans)
-        ids, counts = self._fragment_ids([p for p, _ in parts])
-        starts = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" ")) if len(spans) > 1 else []
-        owner = np.searchsorted(starts, [at for _, (at, _) in parts])
-        ends = np.cumsum(np.bincount(owner, counts, len(spans))).astype(np.int64) * 4
-        packed = ids.tobytes()
-        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-
-    def _encode_new(self, texts: list[str]) -> list[bytes]:
-        plain = [t for t in texts if t.split() == [t] and not any(s in t for s in self.special)]
-        found = dict(zip(plain, self._spans(plain), strict=True)) if plain else {}
-        return [found[t] if t in found else b"".join([
-            self.special.get(s) or self._spans([s])[0] for s in self.special_split.split(t) if s]) for t in texts]
+        spelled = text.split(" ")
+        if len(spelled) != len(words):  # normalising has made white space
+            return [self._span(w) for w in words]
+        data = np.frombuffer(text.encode(), np.uint8)
+        owner = np.cumsum(data == ord(" "))
+        cut = set(owner[np.flatnonzero(self.certain[data[:-1], data[1:]])].tolist())
+        whole = [w for i, w in enumerate(spelled) if i not in cut]
+        found = self.uncut.encode(" ".join(whole), add_special_tokens=False)
+        packed = np.array(found.ids, "<u4").tobytes()
+        ends = np.cumsum([len(w) + 1 for w in whole])
+        at = [0, *(4 * np.searchsorted([a for a, _ in found.offsets], ends)).tolist()]
+        plain = (packed[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
+        fragmented = iter(self._cut([spelled[i] for i in sorted(cut)]) if cut else [])
+        return [next(fragmented if i in cut else plain) for i in range(len(spelled))]
+
+    def _learn(self, pieces: list[str]) -> None:
+        plain, odd = [], []
+        for p in pieces:
+            (plain if p.split() == [p] and not any(s in p for s in self.special) else odd).append(p)
+        if plain:
+            self.words.update(zip(plain, self._words(plain), strict=True))
+        self.words.update((p, self._with_special(p)) for p in odd)
+
+    def _with_special(self, text: str) -> bytes:
+        return b"".join([self.special.get(s) or self._span(s) for s in self.special_split.split(text) if s])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         if not self.drops_space:
-            return [self._encode_new([t])[0] if t else b"" for t in texts]
+            return [self._with_special(t) if t else b"" for t in texts]
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {p for some in pieces for p in some}.difference(self.words)
-        if len(self.words) + len(new) > MAX_CACHED:
+        if len(self.words) > MAX_CACHED:
             self.words = {"": b""}
-            new = {p for some in pieces for p in some if p}
+        new = {p for some in pieces for p in some if p not in self.words}
         if new:
-            new = list(new)
-            self.words.update(zip(new, self._encode_new(new), strict=True))
-        return [b"".join(map(self.words.__getitem__, some)) for some in pieces]
+            self._learn(list(new))
+        return [b"".join([self.words[p] for p in some]) for some in pieces]
+
+
+def _slices(batch: pa.RecordBatch, column: str):
+    """Parts of a batch with about ``CHUNK`` bytes of that column each, so that long rows don't add up."""
+    values = batch[column]
+    sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
+    part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)) // CHUNK
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
+    return (batch.slice(a, b - a) for a, b in zip(starts[:-1], starts[1:], strict=True))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -141,15 +181,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches):
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = FragmentEncoder(tokenizer.value)
-        encode_all = _encoders[tokenizer_path].encode
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for start, stop in in_chunks(texts):
-                packed = encode_all(texts[start:stop])
-                ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int64)
-                ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, stop - start), ids.cast(pa.list_(pa.int32()))],
-                                                 ["doc_id", "token_ids"])
+        for part in (part for batch in batches for part in _slices(batch, "text")):
+            packed = _encoders[tokenizer_path].encode(part["text"].to_pylist())
+            ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "token_ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
@@ -165,11 +201,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         from tokenizers import Tokenizer
 
         back = Tokenizer.from_str(tokenizer.value)
-        for batch in batches:
-            texts = [back.decode(ids.as_py() or [], skip_special_tokens=False) for ids in batch["token_ids"]]
-            columns = [batch[n] for n in batch.schema.names if n != "decoded"]
-            names = [n for n in batch.schema.names if n != "decoded"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*names, "decoded"])
+        for part in (part for batch in batches for part in _slices(batch, "token_ids")):
+            texts = [back.decode(ids.as_py() or [], skip_special_tokens=False) for ids in part["token_ids"]]
+            yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     kept = encoded.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -125,6 +126,7 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
                                     {str(i): F.sum(F.col("x")[i]) for i in range(length)})
     n, sums = fit_table.rows, [fit_table.metrics[str(i)] for i in range(length)]
     fit_blocks = _centred_blocks(fit_rows, n, n, sums)
+    fit_blocks.persist(StorageLevel.MEMORY_AND_DISK)  # four products read them
     values, matrix = whitening_of(_covariance(fit_blocks, n), components)
     if not matrix.shape[1]:
         return spark.createDataFrame([], schema)

@@ -36,6 +36,14 @@ def test_pairs_inside_no_token_are_cut():
     assert joined[ord("t"), ord("h")] and not joined[ord("q"), ord("z")]
 
 
+def test_byte_letters_are_those_of_the_library():
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    shown = ByteLevel(add_prefix_space=False, use_regex=False)
+    for c in [*map(chr, range(128)), "\x80", "\xad", "\u07ff", "\uffff", "\U0010ffff"]:
+        assert shown.pre_tokenize_str(c)[0][0] == "".join(chr(bpe.byte_letters()[b]) for b in c.encode())
+
+
 def test_documents_are_encoded_and_decoded(spark):
     rows = [*texts(), texts()[0], "<|endoftext|> x"]
     docs = documents(spark, rows).unionByName(documents(spark, rows[:1]))
