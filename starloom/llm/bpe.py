@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from starloom.llm.tokens import read_tokenizer
 from starloom.session import ship_package
 
-# Words kept per worker, about 200 bytes each; a full cache starts anew.
-MAX_CACHED = 500_000
-CHUNK = 2_000_000  # bytes of text or ids worked on at a time
+# Words kept per worker in each of two caches, about 200 bytes each; a full cache starts anew.
+MAX_CACHED = 350_000
+CHUNK = 1_500_000  # bytes of text or ids worked on at a time
 LETTERS = 512  # byte-level vocabularies write the 256 bytes as characters below this
 
 _encoders: dict[str, "FragmentEncoder"] = {}
@@ -82,7 +82,9 @@ class FragmentEncoder:
             self.certain[a, b] = len(self.pre_tokenizer.pre_tokenize_str(chr(a) + chr(b))) == 1
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in special}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.words: dict[str, bytes] = {"": b""}
+        self.splits_stops = all(len(self.pre_tokenizer.pre_tokenize_str(t)) == 2 for t in ("a.", "a,", "a.,"))
+        self.words: dict[str, bytes] = {"": b""}  # as they stand in texts
+        self.spelled: dict[str, bytes] = {"": b""}  # normalised, without the stops behind them
 
     def _cut(self, words: list[str]) -> list[bytes]:
         """Ids of normalised words, each fragment between two certain cuts encoded by itself. Several
@@ -115,32 +117,47 @@ class FragmentEncoder:
         """Ids of a text without special tokens."""
         return self._cut([text if self.normalizer is None else self.normalizer.normalize_str(text)])[0]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words without white space or special tokens, for a tokenizer that drops white space."""
+    def _encode_spelled(self, words: list[str]) -> list[bytes]:
+        """Ids of normalised words without white space."""
         text = " ".join(words)
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-        spelled = text.split(" ")
-        if len(spelled) != len(words):  # normalising has made white space
-            return [self._span(w) for w in words]
         data = np.frombuffer(text.encode(), np.uint8)
         owner = np.cumsum(data == ord(" "))
         cut = set(owner[np.flatnonzero(self.certain[data[:-1], data[1:]])].tolist())
-        whole = [w for i, w in enumerate(spelled) if i not in cut]
+        whole = [w for i, w in enumerate(words) if i not in cut]
         found = self.uncut.encode(" ".join(whole), add_special_tokens=False)
         packed = np.array(found.ids, "<u4").tobytes()
         ends = np.cumsum([len(w) + 1 for w in whole])
         at = [0, *(4 * np.searchsorted([a for a, _ in found.offsets], ends)).tolist()]
         plain = (packed[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
-        fragmented = iter(self._cut([spelled[i] for i in sorted(cut)]) if cut else [])
-        return [next(fragmented if i in cut else plain) for i in range(len(spelled))]
+        fragmented = iter(self._cut([words[i] for i in sorted(cut)]) if cut else [])
+        return [next(fragmented if i in cut else plain) for i in range(len(words))]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space or special tokens, for a tokenizer that drops white space."""
+        text = " ".join(words)
+        if self.normalizer is not None:
+            text = self.normalizer.normalize_str(text)
+        spelled = text.split(" ")
+        if len(spelled) != len(words):  # normalising has made white space
+            return [self._span(w) for w in words]
+        # A full stop or comma after a letter is a fragment of its own, and so is the word before it.
+        bare = [w.rstrip(".,") if self.splits_stops else w for w in spelled]
+        bare = [b if b[-1:].isalpha() else w for b, w in zip(bare, spelled, strict=True)]
+        stops = [w[len(b):] for b, w in zip(bare, spelled, strict=True)]
+        if len(self.spelled) > MAX_CACHED:
+            self.spelled = {"": b""}
+        new = list({*bare, *stops}.difference(self.spelled))
+        if new:
+            self.spelled.update(zip(new, self._encode_spelled(new), strict=True))
+        return [self.spelled[b] + self.spelled[s] for b, s in zip(bare, stops, strict=True)]
 
     def _learn(self, pieces: list[str]) -> None:
-        plain, odd = [], []
-        for p in pieces:
-            (plain if p.split() == [p] and not any(s in p for s in self.special) else odd).append(p)
-        if plain:
-            self.words.update(zip(plain, self._words(plain), strict=True))
+        text, odd = " ".join(pieces), []
+        if text.split() != pieces or any(s in text for s in self.special):
+            odd = [p for p in pieces if p.split() != [p] or any(s in p for s in self.special)]
+            pieces = list(set(pieces).difference(odd))
+        if pieces:
+            self.words.update(zip(pieces, self._words(pieces), strict=True))
         self.words.update((p, self._with_special(p)) for p in odd)
 
     def _with_special(self, text: str) -> bytes:
@@ -153,10 +170,10 @@ class FragmentEncoder:
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > MAX_CACHED:
             self.words = {"": b""}
-        new = {p for some in pieces for p in some if p not in self.words}
+        new = set().union(*pieces).difference(self.words)
         if new:
             self._learn(list(new))
-        return [b"".join([self.words[p] for p in some]) for some in pieces]
+        return [b"".join(map(self.words.__getitem__, some)) for some in pieces]
 
 
 def _slices(batch: pa.RecordBatch, column: str):
