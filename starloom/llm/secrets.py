@@ -28,7 +28,7 @@ CLASSES = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9_-]+$", 3.6), (r"^[A-Za-z0-9_-]
 # Letters that look like words: of one case, capitalised, or camel case.
 WORDLIKE = r"^(?!.*([a-z][A-Z](?![a-z])|[A-Z]{2}[a-z]))"
 # Not secret: words without digits, digits and marks only, paths and dashed words, UUIDs.
-ALLOWED = (WORDLIKE + r"[^0-9]+$", r"^[0-9+/_-]+$", WORDLIKE + r"/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
+ALLOWED = (WORDLIKE + r"[^0-9]+$", r"^[0-9+/_-]+$", WORDLIKE + r"(?!.*[/_-]{2})/?[A-Za-z][A-Za-z/_-]*[/_-][A-Za-z]*[0-9]{0,4}$",
            r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$")
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -55,27 +55,30 @@ def _spans(text: Column, pattern: str, rank: int, keep: Column | None = None) ->
 
 def window_entropy(string: Column, size: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of ``size`` ASCII
-    characters; the counts are updated for the character that enters and the one that leaves."""
+    characters; the counts are updated for the character that enters and the one that leaves.
+
+    Each step reads the counts before it only, so the time is in proportion to the string's length."""
     def weight(n: Column) -> Column:  # n log2 n
         return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).cast("double").alias("sum"),
-                     F.lit(0.0).cast("double").alias("best"))
-
-    def moved(state: Column, code: Column, by: int) -> Column:
-        n = F.coalesce(F.get(state["counts"], code), F.lit(0))
-        return F.struct(
-            F.transform(state["counts"], lambda c, i: F.when(i == code, c + by).otherwise(c)).alias("counts"),
-            (state["sum"] + weight(n + by) - weight(n)).cast("double").alias("sum"), state["best"].alias("best"))
-
-    def step(state: Column, i: Column) -> Column:
-        entered = moved(state, F.ascii(F.substring(string, i, F.lit(1))), 1)
-        full = F.when(i > size, moved(entered, F.ascii(F.substring(string, i - size, F.lit(1))), -1)).otherwise(entered)
-        entropy = F.when(i >= size, F.log2(F.lit(float(size))) - full["sum"] / size).otherwise(0.0)
-        return F.struct(full["counts"].alias("counts"), full["sum"].alias("sum"),
-                        F.greatest(full["best"], entropy).cast("double").alias("best"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s["best"])
+    codes = F.transform(F.filter(F.split(string, ""), lambda c: c != ""), F.ascii)
+    leaving = F.concat(F.array_repeat(F.lit(-1), size), codes)
+    moves = F.zip_with(codes, F.slice(leaving, 1, F.length(string)), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
+                     F.lit(0.0).alias("best"))
+
+    def step(state: Column, move: Column) -> Column:
+        enters = F.get(state["counts"], move["new"])
+        leaves = F.get(state["counts"], move["old"]) + (move["new"] == move["old"]).cast("int")
+        total = (state["sum"] + weight(enters + 1) - weight(enters)
+                 + F.when(move["old"] >= 0, weight(leaves - 1) - weight(leaves)).otherwise(0.0))
+        entropy = F.when(state["seen"] + 1 >= size, F.log2(F.lit(float(size))) - total / size).otherwise(0.0)
+        counts = F.transform(state["counts"], lambda n, code: F.when(
+            code == move["new"], n + (move["old"] != code).cast("int")).when(code == move["old"], n - 1).otherwise(n))
+        return F.struct(counts.alias("counts"), total.alias("sum"), (state["seen"] + 1).alias("seen"),
+                        F.greatest(state["best"], entropy).alias("best"))
+
+    return F.aggregate(moves, start, step, lambda s: s["best"])
 
 
 def looks_random(string: Column) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -148,6 +150,24 @@ def test_window_entropy_is_the_highest_of_all_windows(spark):
     assert got == pytest.approx(want, abs=1e-9)
 
 
+def test_long_strings_take_time_in_proportion(spark):
+    # Made-up keys, and dashed words, of up to 100,000 characters.
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+
+    def seconds(*rows):
+        began = time.monotonic()
+        out = by_id(secrets.secret_report(documents(spark, list(rows))))
+        return time.monotonic() - began, [out[i].spans for i in range(len(rows))]
+
+    seconds("warm up " + letters)
+    short, long = ("".join(rng.choices(letters, k=n)) for n in (10_000, 100_000))
+    took, spans = seconds(short)
+    longer, more = seconds(long, "some-" * 20_000)
+    assert spans == ["entropy:0:10000"] and more == ["entropy:0:100000", ""]
+    assert longer < 15 * took + 10
+
+
 def test_quality_measures_equal_plain_counts(spark):
     rows = [*texts(20), "a b c a b c d", "x y x y x y", "l one\nl two\nl one\n\n\nl one", "UP CASE TEXT " * 30]
     out = by_id(quality_rules.apply_policy(quality_rules.rule_ledger(documents(spark, rows))))
