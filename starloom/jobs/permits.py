@@ -170,13 +170,7 @@ def fact_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact joined back to its dimensions: each row's natural keys recovered."""
     staged = star(spark, folder)
     out = staged[FREIGHT_MODEL.fact_name].frame
-    wanted = {
-        "DIM_EMPRESA": ("RUC", "RAZON_SOCIAL"),
-        "DIM_VEHICULO": ("PLACA",),
-        "DIM_COMBUSTIBLE": ("COMBUSTIBLE",),
-        "DIM_TIEMPO": ("FECHA_RESOLUCION", "VIGENCIA_HASTA", "FECHA_CORTE"),
-    }
-    for name, cols in wanted.items():
+    for name, cols in freight.NATURAL_KEYS.items():
         spec = FREIGHT_MODEL.dimension(name)
         dim = staged[name].frame.select(spec.id_col, *cols)
         if may_broadcast(staged[name].rows, staged[name].frame.schema):

@@ -110,3 +110,11 @@ FREIGHT_MODEL = StarModel(
     fact_keys=FACT_KEYS,
     fact_attributes=("PERMISO_OPER",),
 )
+
+# What identifies a fact row's members in words: the columns read back through each dimension key.
+NATURAL_KEYS = {
+    "DIM_EMPRESA": ("RUC", "RAZON_SOCIAL"),
+    "DIM_VEHICULO": ("PLACA",),
+    "DIM_COMBUSTIBLE": ("COMBUSTIBLE",),
+    "DIM_TIEMPO": ("FECHA_RESOLUCION", "VIGENCIA_HASTA", "FECHA_CORTE"),
+}
