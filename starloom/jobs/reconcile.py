@@ -11,14 +11,14 @@ from starloom.plans.star import clean_extract
 RECORD = (*(c for columns in NATURAL_KEYS.values() for c in columns), "PERMISO_OPER")
 
 
-def fact_records(warehouse) -> DataFrame:
-    """The fact's rows with their natural keys, read through the dimension keys. Dimensions are joined
-    without a hint: Spark broadcasts those that it measures to be small."""
+def fact_records(warehouse, also: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's rows with their natural keys, read through the dimension keys, behind the columns ``also``.
+    Dimensions are joined without a hint: Spark broadcasts those that it measures to be small."""
     rows = warehouse.read(FREIGHT_MODEL.fact_name)
     for table, columns in NATURAL_KEYS.items():
         key = FREIGHT_MODEL.dimension(table).id_col
         rows = rows.join(warehouse.read(table).select(key, *columns), key, "left")
-    return rows.select(*RECORD)
+    return rows.select(*also, *RECORD)
 
 
 def reconcile_star(raw: DataFrame, warehouse) -> DataFrame:
