@@ -93,7 +93,8 @@ def run_star_etl(spark: SparkSession, raw: DataFrame, warehouse, audit_path: str
 
     The fact's null audit (columns with at least one null) is written to
     ``audit_path`` when given; it never blocks the load. With ``strict`` a failed
-    table raises :class:`LoadFailedError` once every table has been attempted.
+    table raises :class:`LoadFailedError` once every table has been attempted; an empty
+    one is only reported.
     """
     staged = stage_star(spark, raw, model, max_broadcast_rows, salt)
     audit = staged_null_audit(spark, staged[model.fact_name])
@@ -101,6 +102,6 @@ def run_star_etl(spark: SparkSession, raw: DataFrame, warehouse, audit_path: str
         audit.write.mode("errorifexists").parquet(audit_path)
     outcomes = load_star({n: s.frame for n, s in staged.items()}, warehouse, run_id, ledger,
                          row_counts={n: s.rows for n, s in staged.items()})
-    if strict and any(not o.loaded and not o.skipped_as_committed for o in outcomes):
+    if strict and any(o.failed for o in outcomes):
         raise LoadFailedError(outcomes)
     return StarRun(staged, outcomes, audit)

@@ -96,3 +96,26 @@ def test_freight_market_report(spark, folder):
         assert r.payload == pytest.approx(sum(r.CARGA_UTIL or 0 for r in some))
         assert r.mean_age == (pytest.approx(sum(ages) / len(ages)) if ages else None)
         assert r.top_share == pytest.approx(max(by_carrier.values()) / len(some))
+
+
+def test_vehicle_key_discovery(spark, folder):
+    from itertools import combinations
+
+    columns = ("PLACA", *ATTRIBUTES)
+    rows = [tuple(r[c] for c in columns) for r in permits.clean_rows(spark, folder).collect()]
+    want = {}
+    for size in range(1, 7):
+        for some in combinations(range(7), size):
+            for dependent in set(range(7)) - set(some):
+                if any(set(part) <= set(some) and d == dependent for part, d in want):
+                    continue
+                pairs = Counter((tuple(r[i] for i in some), r[dependent]) for r in rows)
+                largest = {}
+                for (key, _), n in pairs.items():
+                    largest[key] = max(n, largest.get(key, 0))
+                exceptions = len(rows) - sum(largest.values())
+                if 20 * exceptions <= len(rows):
+                    want[some, dependent] = exceptions
+    got = history.vehicle_key_discovery(spark, folder).collect()
+    assert {tuple(r) for r in got} == {(",".join(columns[i] for i in some), columns[d], n) for (some, d), n in want.items()}
+    assert len(got) == len(want) > 0
