@@ -58,3 +58,29 @@ def fleet_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return vehicles.groupBy("carrier_id", "from_cut", "to_cut").agg(
         F.count_if(~F.col("was")).alias("joined"), F.count_if(~F.col("is")).alias("departed"),
         F.count_if(F.col("was") & F.col("is")).alias("stayed"))
+
+
+def fleet_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle class, the share of vehicles that stay in the fleet for more than so many cut dates.
+
+    A Kaplan-Meier estimate: vehicles still listed at the latest cut date count for as long as they have been
+    seen. Those listed at the earliest one are left out, because their start is unknown. Gaps end no stay."""
+    rows = clean_rows(spark, folder).where("N_CHASIS is not null and FECHA_CORTE is not null")
+    vehicles = stage(rows.groupBy("N_CHASIS").agg(F.min("FECHA_CORTE").alias("first"), F.max("FECHA_CORTE").alias("last"),
+                                                  F.min(F.struct("row_id", "CLASE"))["CLASE"].alias("CLASE")), "stays")
+    dates = rows.select("FECHA_CORTE").distinct().select(  # calendar days: a few thousand at most
+        "FECHA_CORTE", F.row_number().over(Window.orderBy("FECHA_CORTE")).cast("long").alias("n"),
+        F.lead("FECHA_CORTE").over(Window.orderBy("FECHA_CORTE")).isNull().alias("latest"))
+    begins, ends = (F.broadcast(dates.select(F.col("FECHA_CORTE").alias(c), F.col("n").alias(f"{c}_n"), F.col("latest").alias(f"{c}_is_latest")))
+                    for c in ("first", "last"))
+    stays = vehicles.join(begins, "first").join(ends, "last").where("first_n > 1").groupBy(
+        "CLASE", (F.col("last_n") - F.col("first_n") + 1).alias("cuts")).agg(
+        F.count("*").alias("n"), F.count_if(~F.col("last_is_latest")).alias("departed"))
+    every = stays.groupBy("CLASE").agg(F.max("cuts").alias("longest")).select(
+        "CLASE", F.explode(F.sequence(F.lit(1).cast("long"), "longest")).alias("cuts"), F.lit(0).cast("long").alias("n"),
+        F.lit(0).cast("long").alias("departed"))
+    filled = stays.unionByName(every).groupBy("CLASE", "cuts").agg(F.sum("n").alias("n"), F.sum("departed").alias("departed"))
+    by_cuts = Window.partitionBy("CLASE").orderBy("cuts")  # no more rows than cut dates
+    at_risk = filled.withColumn("at_risk", F.sum("n").over(by_cuts.rowsBetween(0, Window.unboundedFollowing)))
+    return at_risk.select("CLASE", "cuts", "at_risk", "departed", F.product(1 - F.col("departed") / F.col("at_risk")).over(
+        by_cuts.rowsBetween(Window.unboundedPreceding, 0)).alias("share_staying"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from starloom.jobs import fleet
+from starloom.jobs import fleet, permits
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -40,3 +40,25 @@ def test_fleet_reports(spark, folder):
     got = fleet.fleet_turnover(spark, folder).collect()
     assert {(r.carrier_id, r.from_cut, r.to_cut): (r.joined, r.departed, r.stayed) for r in got} == turnover
     assert len(got) == len(turnover)
+
+
+def test_fleet_survival(spark, folder):
+    seen, first = defaultdict(set), {}
+    for r in sorted(permits.clean_rows(spark, folder).collect(), key=lambda r: r.row_id):
+        if r.N_CHASIS is not None and r.FECHA_CORTE is not None:
+            seen[r.N_CHASIS].add(r.FECHA_CORTE)
+            first.setdefault(r.N_CHASIS, r.CLASE)
+    cuts = sorted(set().union(*seen.values()))
+    stays = defaultdict(list)
+    for vehicle, dates in seen.items():
+        if min(dates) > cuts[0]:
+            stays[first[vehicle]].append((cuts.index(max(dates)) - cuts.index(min(dates)) + 1, max(dates) < cuts[-1]))
+    want = {}
+    for kind, some in stays.items():
+        share = 1.0
+        for n in range(1, max(s for s, _ in some) + 1):
+            at_risk, departed = sum(s >= n for s, _ in some), sum(s == n and ended for s, ended in some)
+            share *= 1 - departed / at_risk
+            want[kind, n] = (at_risk, departed, pytest.approx(share))
+    got = fleet.fleet_survival(spark, folder).collect()
+    assert {(r.CLASE, r.cuts): (r.at_risk, r.departed, r.share_staying) for r in got} == want and len(got) == len(want)
