@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import catalog as ops
+from starloom.plans.etl import stage_star
 from starloom.plans.freight import FREIGHT_MODEL, CLEAN_COLUMNS
 from starloom.plans.model import StarModel
 from starloom.sources.tables import read_table
@@ -52,3 +53,10 @@ def target_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per database: are the six star tables there, and which expected columns lack."""
     return ops.check_target_tables(_tables(spark, folder), _columns(spark, folder),
                                    star_target_columns(), "public")
+
+
+def preload_value_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per database and column of the six star tables: values that would make an append fail."""
+    star = stage_star(spark, read_table(spark, folder, "permit_rows"))
+    loads = {name.lower(): t.frame.toDF(*[c.lower() for c in t.frame.columns]) for name, t in star.items()}
+    return ops.rejected_values(_tables(spark, folder), _columns(spark, folder), loads)

@@ -18,6 +18,8 @@ FUEL_LEVELS = (
     ("class", ("CLASE",)),
     ("all", ()),
 )
+# Groups of other vehicles: they answer only where their fuel is clear.
+SHARED_LEVELS = ("make_class_axles", "make_class", "class")
 
 
 def fuel_label(col):
@@ -33,7 +35,8 @@ def motorised(df: DataFrame) -> F.Column:
 def fit_fuel_model(clean: DataFrame) -> BackoffModel:
     """Most frequent fuel per evidence level, learned from the rows that state one."""
     train = clean.where(F.col("COMBUSTIBLE").isNotNull()).withColumn("FUEL", fuel_label(F.col("COMBUSTIBLE")))
-    return fit_backoff(train, "FUEL", FUEL_LEVELS)
+    vehicle = F.coalesce(F.concat(F.lit("P"), "PLACA"), F.concat(F.lit("R"), F.col("row_id").cast("string")))
+    return fit_backoff(train, "FUEL", FUEL_LEVELS, clear=SHARED_LEVELS, subject=vehicle)
 
 
 def propose_missing_fuel(clean: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.normalize import normalize_company_name, normalize_plate, normalize_tax_id
 from starloom.jobs.permits import clean_rows
 from starloom.operators.components import attribute_components
+from starloom.operators.similarity import near_texts
 from starloom.plans import freight
 from starloom.plans.star import build_dimension
 from starloom.session import ship_package
@@ -50,3 +51,11 @@ def vehicle_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle members with a plate grouped into physical vehicles."""
     clean = clean_rows(spark, folder)
     return vehicle_clusters(build_dimension(clean, freight.DIM_VEHICULO), clean)
+
+
+def misspelt_names(names: DataFrame) -> DataFrame:
+    """Pairs of company names one or two typing errors apart, to review before carriers are merged.
+
+    ``names`` has a normalised ``name`` for each permit row."""
+    pairs = near_texts(names.select(F.col("name").alias("text")))
+    return pairs.select(F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "distance", "rows_a", "rows_b")

@@ -8,9 +8,11 @@ or one table's columns. Names are compared exactly: case and spaces matter.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
 
@@ -108,3 +110,47 @@ def check_target_tables(tables: DataFrame, columns: DataFrame,
         F.filter("expected", lambda c: ~F.coalesce(F.array_contains(F.col("_have"), c), F.lit(False))),
     ).otherwise(F.col("expected"))
     return joined.select("table_catalog", "table_name", "present", missing.alias("missing_columns"))
+
+
+def value_extents(table: DataFrame) -> DataFrame:
+    """How much room the values of each column need, added up over all rows.
+
+    One row per ``column_name``, ``kind`` (``null``, ``text``, ``whole`` or ``other``) and ``extent``: a text's
+    characters without trailing spaces, or the bits of the smallest integer type that holds a whole number.
+    ``n`` counts the values, ``longest`` is the longest text's length with all of its spaces."""
+    none = F.lit(None).cast("int")
+
+    def measured(field: T.StructField) -> Column:
+        col = F.col(f"`{field.name}`")
+        kind, extent, length = "other", none, none
+        if isinstance(field.dataType, T.StringType):
+            kind, extent, length = "text", F.length(F.rtrim(col)), F.length(col)
+        elif isinstance(field.dataType, T.IntegralType):
+            kind = "whole"
+            extent = F.when(col.between(-2**15, 2**15 - 1), 16).when(col.between(-2**31, 2**31 - 1), 32).otherwise(64)
+        return F.struct(F.lit(field.name).alias("column_name"), F.when(col.isNull(), "null").otherwise(kind).alias("kind"),
+                        F.when(col.isNotNull(), extent).alias("extent"), length.alias("length"))
+
+    cells = table.select(F.explode(F.array(*[measured(f) for f in table.schema.fields])).alias("v")).select("v.*")
+    return cells.groupBy("column_name", "kind", "extent").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest"))
+
+
+def rejected_values(tables: DataFrame, columns: DataFrame, loads: Mapping[str, DataFrame], schema: str = "public") -> DataFrame:
+    """Values of ``loads`` (table name -> rows to append) that each database's columns would refuse.
+
+    One row per database, table that it has and column that it lists for it, in the given case: ``rejected``
+    counts nulls where none are allowed, texts with more characters than the column takes (spaces at the end
+    don't count) and whole numbers beyond a smallint or integer; ``longest`` is the longest text's length.
+    Every table is read once, however many databases there are."""
+    extents = reduce(DataFrame.unionByName, [value_extents(t).withColumn("table_name", F.lit(n)) for n, t in loads.items()])
+    loaded = reduce(Column.__or__, [(F.col("table_name") == n) & F.col("column_name").isin(t.columns) for n, t in loads.items()])
+    present = base_tables(tables, schema).select("table_catalog", "table_name").distinct()
+    key = ["table_catalog", "table_name", "column_name"]
+    targets = (columns.where((F.col("table_schema") == schema) & loaded).dropDuplicates(key)
+               .select(*key, "data_type", "is_nullable", "character_maximum_length").join(present, ["table_catalog", "table_name"]))
+    refused = (((F.col("kind") == "null") & (F.col("is_nullable") == "NO"))
+               | ((F.col("kind") == "text") & (F.col("extent") > F.col("character_maximum_length")))
+               | ((F.col("kind") == "whole") & (F.col("extent") > F.when(F.col("data_type") == "smallint", 16)
+                                                .when(F.col("data_type") == "integer", 32))))
+    return targets.join(extents, ["table_name", "column_name"], "left").groupBy(*key).agg(
+        F.coalesce(F.sum(F.when(refused, F.col("n"))), F.lit(0)).alias("rejected"), F.max("longest").cast("long").alias("longest"))

@@ -7,6 +7,10 @@ the most specific level whose group it belongs to. Training is one grouped count
 per level (combined on the map side, so a huge group costs no more than a small
 one) and a ``max_by`` per group; prediction is a left join per level, of tables
 that hold one row per group.
+
+A small group often has a majority by chance. A level can therefore be told to answer only
+where the majority is clear, and to count each subject (a vehicle, say) once for each label
+however many rows it has; other groups leave the answer to the next level.
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CLEAR_LEAD = 2.0
+
 
 @dataclass
 class BackoffModel:
@@ -25,18 +31,22 @@ class BackoffModel:
 
 
 def fit_backoff(train: DataFrame, label_col: str, levels: Sequence[tuple[str, Sequence[str]]],
-                min_support: int = 1) -> BackoffModel:
+                min_support: int = 1, clear: Sequence[str] = (), subject: Column | None = None) -> BackoffModel:
     """Most frequent ``label_col`` per group of each level (ties go to the greater label).
 
-    A level without keys is the overall majority, a single row read back as constants.
+    A level without keys is the overall majority, a single row read back as constants. Levels named in
+    ``clear`` count each ``subject`` once for each label (each row if there is none), and answer only for
+    groups in which the label outnumbers all others together by ``CLEAR_LEAD`` standard deviations.
     """
     fitted = []
     for name, keys in levels:
-        counts = train.groupBy(*keys, label_col).agg(F.count(F.lit(1)).alias("_n"))
+        number = F.count_distinct(subject) if name in clear and subject is not None else F.count(F.lit(1))
+        counts = train.groupBy(*keys, label_col).agg(number.alias("_n"))
         best = (counts.groupBy(*keys)
                 .agg(F.max(F.struct(F.col("_n"), F.col(label_col))).alias("_best"),
                      F.sum("_n").alias("_support"))
                 .where(F.col("_support") >= min_support)
+                .where(F.lit(name not in clear) | (2 * F.col("_best._n") - F.col("_support") >= CLEAR_LEAD * F.sqrt("_support")))
                 .select(*keys, F.col(f"_best.{label_col}").alias(f"_label_{name}"),
                         (F.col("_best._n") / F.col("_support")).alias(f"_share_{name}"),
                         F.col("_support").cast("long").alias(f"_support_{name}")))

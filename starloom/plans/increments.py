@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -38,12 +39,12 @@ def new_members(batch_clean: DataFrame, spec: DimensionSpec, existing: DataFrame
     return members.join(known, cond, "left_anti")
 
 
-def write_increment(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarModel = FREIGHT_MODEL,
-                    as_of: int | None = None) -> dict[str, str]:
-    """Write what ``clean`` adds to the star as of a version, unseen by readers: table -> folder.
+def write_members(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarModel = FREIGHT_MODEL,
+                  as_of: int | None = None) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    """Write the members that ``clean`` adds to the dimensions as of a version, unseen by readers.
 
     Members keep their keys and attributes; new ones continue their table's numbering in order of
-    first appearance. The fact gets one row per row."""
+    first appearance. Returns the written folders by table, and every dimension with its new members."""
     def add_members(spec: DimensionSpec) -> tuple[str | None, DataFrame]:
         existing = warehouse.read(spec.name, as_of)
         members = new_members(clean, spec, existing, model.order_col)
@@ -58,21 +59,55 @@ def write_increment(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarM
 
     with ThreadPoolExecutor(max_workers=len(model.dimensions)) as pool:
         done = dict(zip([s.name for s in model.dimensions], pool.map(add_members, model.dimensions), strict=True))
-    folders = {name: folder for name, (folder, _) in done.items() if folder}
-    fact = build_fact(clean, {name: dim for name, (_, dim) in done.items()}, model)
-    return folders | {model.fact_name: warehouse.write(model.fact_name, fact)[0]}
+    return ({name: folder for name, (folder, _) in done.items() if folder},
+            {name: dim for name, (_, dim) in done.items()})
 
 
-def load_increment(clean: DataFrame, warehouse: SnapshotWarehouse, run_id: str,
-                   model: StarModel = FREIGHT_MODEL) -> int:
-    """Add the cleaned rows to the star in one step; returns the version that holds them.
+def write_increment(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarModel = FREIGHT_MODEL,
+                    as_of: int | None = None) -> dict[str, str]:
+    """Write what ``clean`` adds to the star as of a version, unseen by readers: table -> folder.
+    The fact gets one row per row."""
+    folders, dimensions = write_members(clean, warehouse, model, as_of)
+    return folders | {model.fact_name: warehouse.write(model.fact_name, build_fact(clean, dimensions, model))[0]}
 
-    A run that was published before isn't loaded again. If another load is published meanwhile, this
-    one starts anew from there, so loads side by side never give a key out twice."""
+
+def _publish_once(warehouse: SnapshotWarehouse, run_id: str, write: Callable[[int], dict[str, str]],
+                  replace: tuple[str, ...] = ()) -> int:
+    """Publish what ``write`` makes of the newest version, unless run ``run_id`` was published before."""
     while (version := warehouse.version_of(run_id)) is None:
         base = warehouse.latest()
         try:
-            return warehouse.publish_load(write_increment(clean, warehouse, model, base), run_id, based_on=base)
+            return warehouse.publish_load(write(base), run_id, based_on=base, replace=replace)
         except ConflictError:
             continue
     return version
+
+
+def load_increment(clean: DataFrame, warehouse: SnapshotWarehouse, run_id: str,
+                   model: StarModel = FREIGHT_MODEL) -> int:
+    """Add the cleaned rows to the star in one step; returns the version that holds them.
+
+    A run that was published before isn't loaded again. If another load is published meanwhile, this
+    one starts anew from there, so loads side by side never give a key out twice."""
+    return _publish_once(warehouse, run_id, lambda base: write_increment(clean, warehouse, model, base))
+
+
+def replace_rows(old: DataFrame, new: DataFrame, warehouse: SnapshotWarehouse, run_id: str,
+                 model: StarModel = FREIGHT_MODEL) -> int:
+    """Swap the fact rows of the cleaned rows ``old`` for those of ``new`` in one step; returns the version.
+
+    The fact doesn't say where its rows came from, so as many rows are taken out as ``old`` has of each kind;
+    equal rows from elsewhere stay. Members keep their keys, also those that no fact row uses any more. A run
+    that was published before changes nothing."""
+    def write(base: int) -> dict[str, str]:
+        folders, dimensions = write_members(new, warehouse, model, base)
+        columns = list(model.fact_columns)
+        # One count per distinct row, added up before the shuffle, however often a row occurs.
+        signed = (warehouse.read(model.fact_name, base).select(*columns, F.lit(1).alias("_n"))
+                  .unionByName(build_fact(old, dimensions, model).select(*columns, F.lit(-1).alias("_n")))
+                  .unionByName(build_fact(new, dimensions, model).select(*columns, F.lit(1).alias("_n"))))
+        left = signed.groupBy(*columns).agg(F.sum("_n").cast("int").alias("_n")).where("_n > 0")
+        fact = left.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*columns)
+        return folders | {model.fact_name: warehouse.write(model.fact_name, fact)[0]}
+
+    return _publish_once(warehouse, run_id, write, (model.fact_name,))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom.jobs import catalog, catalog_sql, extracts
+from starloom.operators import catalog as ops
 from tests.compare import assert_same
 
 CATALOG = ("catalog_tables", "catalog_columns")
@@ -91,3 +92,22 @@ def test_target_check_reports_absent_tables_and_missing_columns(spark):
     got = {r.table_name: (r.present, list(r.missing_columns))
            for r in check_target_tables(tables, columns, expected).collect()}
     assert got == {"dim_a": (True, []), "dim_b": (True, ["y"]), "fact": (False, ["id_a", "id_b"])}
+
+
+def test_values_that_a_target_column_refuses(spark):
+    loads = {"t": spark.createDataFrame([("abc  ", 40000, 1.5), ("ab", -5, None), (None, 3_000_000_000, 2.0), ("😀😀😀", None, 0.5)],
+                                        "name string, n long, x double"),
+             "empty": spark.createDataFrame([], "name string")}
+    tables = spark.createDataFrame([(d, "public", t, "BASE TABLE") for d in "ab" for t in ("t", "empty")] + [("c", "public", "t", "VIEW")],
+                                   "table_catalog string, table_schema string, table_name string, table_type string")
+    columns = spark.createDataFrame(
+        [("a", "public", "t", "name", "character varying", "NO", 2), ("a", "public", "t", "n", "smallint", "YES", None),
+         ("a", "public", "t", "x", "numeric", "NO", None), ("a", "public", "t", "other", "text", "NO", None),
+         ("b", "public", "t", "name", "character varying", "YES", 3), ("b", "public", "t", "n", "integer", "NO", None),
+         ("b", "old", "t", "x", "numeric", "NO", None), ("b", "public", "empty", "name", "text", "NO", 1),
+         ("c", "public", "t", "name", "text", "NO", 1)],
+        "table_catalog string, table_schema string, table_name string, column_name string, data_type string, "
+        "is_nullable string, character_maximum_length long")
+    got = {tuple(r) for r in ops.rejected_values(tables, columns, loads).collect()}
+    assert got == {("a", "t", "name", 3, 5), ("a", "t", "n", 2, None), ("a", "t", "x", 1, None), ("b", "t", "name", 0, 5),
+                   ("b", "t", "n", 2, None), ("b", "empty", "name", 0, None)}
