@@ -113,7 +113,7 @@ class LanguageModel:
         self._meet(set().union(*tokens))
         row = self.ids.__getitem__
         rows = [np.fromiter(map(row, tokens[i]), np.int32, len(tokens[i])) for i in order]
-        labels = self._viterbi(rows) if self.languages else [np.zeros(len(r), np.int8) for r in rows]
+        labels = self._viterbi(rows) if self.languages else [np.zeros(len(r), np.int16) for r in rows]
         out: list = [None] * len(texts)
         for i, r, found in zip(order, rows, labels, strict=True):
             out[i] = (tokens[i], found, r > 0)
@@ -125,7 +125,7 @@ class LanguageModel:
         flat = np.concatenate(rows) if len(rows) else np.zeros(0, np.int32)
         begins = np.concatenate(([0], np.cumsum(lengths)[:-1])).astype(np.int64)
         stays = np.ones((len(flat), len(self.languages)), bool)
-        came_from = np.zeros(len(flat), np.int8)
+        came_from = np.zeros(len(flat), np.int16)
         going = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
         total = np.zeros((len(rows), len(self.languages)))
         for t, n in enumerate(going):  # n texts have more than t words
@@ -138,7 +138,7 @@ class LanguageModel:
                 came_from[at] = best
                 np.maximum(now, switched, out=now)
             now += self.scores[flat[at]]
-        labels = np.zeros(len(flat), np.int8)
+        labels = np.zeros(len(flat), np.int16)
         last = total.argmax(axis=1)
         for t in range(len(going) - 1, -1, -1):
             n = going[t]

@@ -4,10 +4,11 @@ Documents are tokenized into pieces of at most ``capacity`` tokens. Only the his
 piece lengths, at most ``capacity`` numbers whatever the corpus holds, is planned on the
 driver:
 
-1. every pattern of one to three lengths that fills a sequence exactly is enumerated;
-2. non-negative least squares finds how often to repeat each pattern so that together
-   they come closest to the histogram; the repeats are rounded and never use more pieces
-   of a length than there are;
+1. patterns of one to four lengths that fill a sequence exactly are enumerated, for every
+   way to split a sequence in two;
+2. non-negative least squares finds a few thousand of them and how often to repeat each, so
+   that together they come closest to the histogram; the repeats are rounded and never use
+   more pieces of a length than there are;
 3. what is left over is packed by best fit, longest first, counting equal sequences once.
 
 The plan is a table of runs: the pieces of one length with these ranks go to consecutive
@@ -31,8 +32,7 @@ from starloom.session import ship_package
 from starloom.sinks.staging import stage_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# No pattern is repeated in fewer than one of so many sequences, so at most that many are used.
-MAX_PATTERNS = 20_000
+PLACES = 4  # pieces in a pattern at most
 RUNS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
@@ -63,34 +63,57 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def exact_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """All patterns of one to three of these lengths that sum to ``capacity``: one row
-    each, descending, 0 where it has fewer."""
-    there = np.zeros(capacity + 1, bool)
-    there[lengths] = True
-    there[0] = True  # an empty place
-    a, b = np.meshgrid(lengths, np.append(lengths, 0), indexing="ij")
-    a, b = a.ravel(), b.ravel()
-    c = capacity - a - b
-    fits = (c >= 0) & (a >= b) & (b >= c)
-    a, b, c = a[fits], b[fits], c[fits]
-    keep = there[c]
-    return np.stack([a[keep], b[keep], c[keep]], axis=1)
-
-
-def pattern_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Non-negative least squares: repeats ``x`` with the lengths used by ``patterns`` near
-    ``histogram``. Multiplicative updates keep ``x`` non-negative and never raise the error."""
+def best_patterns(gain: np.ndarray) -> np.ndarray:
+    """Of all patterns of one to four lengths that fill a sequence exactly, the one with the highest sum of
+    ``gain`` for every way to split it into two parts; only sums above zero. ``gain[length]`` is ``-inf``
+    for lengths that no piece has. One row per pattern, descending, 0 where it has fewer lengths."""
+    capacity = len(gain) - 1
+    gain = gain.copy()
+    gain[0] = 0  # an empty place
+    # Row s of the windows holds gain[s], gain[s - 1] ... gain[0], and -inf behind it.
+    reversed_gain = np.concatenate((gain[::-1], np.full(capacity, -np.inf)))
+    sums = np.lib.stride_tricks.sliding_window_view(reversed_gain, capacity + 1)[::-1] + gain
+    first = sums.argmax(axis=1)
+    part = sums[np.arange(capacity + 1), first]
+    split = np.flatnonzero(part + part[::-1] > 1e-6)
+    split = split[split <= capacity // 2]
+    rest = capacity - split
+    found = np.stack((first[split], split - first[split], first[rest], rest - first[rest]), axis=1)
+    return np.unique(-np.sort(-found, axis=1), axis=0)
+
+
+def fit_patterns(histogram: np.ndarray, rounds: int = 20, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative least squares by an active set: few patterns, and how often to repeat each so that
+    together they come closest to ``histogram``.
+
+    Every round adds the patterns that would lessen the error fastest, moves all repeats down the error's
+    gradient without letting them fall below zero, and drops the patterns that end at zero."""
     size = len(histogram)
     target = histogram.astype(float)
     target[0] = 0
-    wanted = target[patterns].sum(axis=1)
-    x = wanted / max(len(patterns), 1)
-    for _ in range(rounds):
-        used = sum(np.bincount(patterns[:, k], x, size) for k in range(3))
+    scale = max(target.max(), 1.0)
+    there = target > 0
+    patterns, x = np.zeros((0, PLACES), np.int64), np.zeros(0)
+
+    def missing(patterns: np.ndarray, x: np.ndarray) -> np.ndarray:
+        used = np.bincount(patterns.ravel(), np.repeat(x, PLACES), size)
         used[0] = 0
-        x = x * wanted / np.maximum(used[patterns].sum(axis=1), 1e-12)
-    return x
+        return target - used
+
+    for _ in range(rounds):
+        new = best_patterns(np.where(there, missing(patterns, x) / scale, -np.inf))
+        if not len(new):
+            break
+        patterns, at = np.unique(np.concatenate((patterns, new)), axis=0, return_inverse=True)
+        x = np.bincount(at.ravel(), np.concatenate((x, np.zeros(len(new)))), len(patterns))
+        # A pattern's step is bounded by how many patterns compete for its lengths.
+        rivals = np.bincount(patterns.ravel(), minlength=size).astype(float)
+        rivals[0] = 0
+        pace = 1 / np.maximum(rivals[patterns].sum(axis=1), 1)
+        for _ in range(steps):
+            x = np.maximum(x + pace * missing(patterns, x)[patterns].sum(axis=1), 0)
+        patterns, x = patterns[x > 1e-3], x[x > 1e-3]
+    return patterns, x
 
 
 def plan_runs(histogram: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -106,13 +129,9 @@ def plan_runs(histogram: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         placed[length] += n
         left[length] -= n
 
-    patterns = exact_patterns(np.flatnonzero(left), capacity)
-    repeats = np.floor(pattern_repeats(patterns, left) + 0.5).astype(np.int64)
-    # Rare patterns would only swell the plan; their pieces are packed by best fit as well.
-    least = max(1, int(repeats.sum()) // MAX_PATTERNS)
+    patterns, repeats = fit_patterns(left)
+    repeats = np.floor(repeats + 0.5).astype(np.int64)
     for k in np.argsort(-repeats, kind="stable"):
-        if repeats[k] < least:
-            break
         pattern = [int(v) for v in patterns[k] if v]
         n = int(min(repeats[k], *(left[v] // pattern.count(v) for v in pattern)))
         if n > 0:

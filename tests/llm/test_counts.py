@@ -62,6 +62,28 @@ def test_plan_stays_near_the_lower_bound():
     assert max(s + b - a for _, a, b, s, _ in runs) + 1 <= 1.01 * lengths.sum() / 512 + 1
 
 
+def test_fitted_patterns_place_most_pieces():
+    rng = np.random.default_rng(4)
+    lengths = rng.gamma(1.5, 400, 20_000).astype(int) % 2047 + 1
+    histogram = np.bincount(lengths, minlength=2049)
+    patterns, repeats = packing.fit_patterns(histogram)
+    assert (patterns.sum(axis=1) == 2048).all() and (histogram[patterns[patterns > 0]] > 0).all() and (repeats > 0).all()
+    assert len(patterns) < 3 * 2048 and len(np.unique(patterns, axis=0)) == len(patterns)
+    used = np.bincount(patterns.ravel(), np.repeat(np.floor(repeats + 0.5), packing.PLACES), 2049)
+    assert np.minimum(used, histogram)[1:].sum() > 0.8 * len(lengths)
+    runs = packing.plan_runs(histogram)
+    assert max(s + b - a for _, a, b, s, _ in runs) + 1 <= math.ceil(lengths.sum() / 2048) + 1
+
+
+def test_best_patterns_are_the_best_of_all():
+    rng = np.random.default_rng(5)
+    gain = np.where(rng.random(25) < 0.7, rng.normal(size=25), -np.inf)
+    gain[0] = 0
+    every = [(a, b, c, 24 - a - b - c) for a in range(25) for b in range(a + 1) for c in range(b + 1) if 0 <= 24 - a - b - c <= c]
+    found = packing.best_patterns(gain)
+    assert gain[found].sum(axis=1).max() == pytest.approx(max(gain[list(p)].sum() for p in every))
+
+
 def test_simhash_links_equal_brute_force(spark):
     rows = texts(40)
     base = rows[3]

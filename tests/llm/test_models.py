@@ -33,6 +33,15 @@ def test_languages_and_mixed_spans(spark):
     assert [(out[i].lang_pred, out[i].score) for i in (31, 32, 33)] == [("und", 0.0)] * 3
 
 
+def test_two_hundred_languages(spark):
+    rng = random.Random(6)
+    made = {"".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)): f"l{i:03}" for i in range(200)}
+    rows = [(i, f"{word} {word}", lang) for i, (word, lang) in enumerate(made.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = language.identify_languages(docs, language.learn_languages(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in out} == {i: lang for i, _, lang in rows}
+
+
 def test_word_scores_dont_depend_on_the_other_words():
     words = ["a", "banane", "b", "\u0436\u0438\u0437\u043d\u044c", "x" * 300]
     shares = np.random.default_rng(0).random((language.SLOTS, 3)).astype(np.float32)
