@@ -9,9 +9,9 @@ of texts is joined with the counts it needs. The predictions are mixed in the lo
 weights that are gated by the kind of decision, words or letters, and refined online, every few
 decisions, while a text is read. The sum of the decisions' logarithms is the text's log probability.
 
-Beside it stands a plain unigram score from exact counts of all words of all training texts.
-Words are joined with their counts by 64-bit hash, packed by blocks of texts, so that neither a
-vocabulary nor a frequent word's texts have to fit into one place.
+Beside it stands a plain unigram score from exact counts of all words of all training texts. A block
+asks for its words' counts in the same exchange, once for each word however many of its texts hold it, so
+that neither a vocabulary nor a frequent word's texts have to fit into one place.
 """
 
 from __future__ import annotations
@@ -24,19 +24,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tokens import in_chunks
 from starloom.session import ship_package
 from starloom.sinks.staging import stage
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 RUN = re.compile(r"(.)\1\1+")
-UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 END = "\n"  # can't be part of a word
 ESCAPE = "\n\n"
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 8_000_000  # texts whose words are counted together
 MODEL_CHARS = 4_000_000  # texts scored together by the model
 SLICE_CHARS = 4_000_000  # share of the corpus whose context counts are added up together
 ORDERS = 3
@@ -48,11 +46,14 @@ ALPHA = 0.1  # added to every count of the unigram score
 START = ((0.4, 0.4, 0.4), (0.2, 0.4, 0.4))
 RATES = (0.01, 0.005)
 STEP = 16  # decisions between two refinements of the weights
+LOGIT_UNIT = 0.125  # logits travel in one byte
 SPELLED, RUNS = -1, -2  # beside code points in counts of letters
 
 
 def text_words(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").translate(UPPER_TO_LOWER))
+    """The words of a text, A-Z lower-cased. Bytes know only A-Z as capitals and only ASCII white space."""
+    words = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split()).decode("utf-8", "surrogatepass")
+    return words.split(" ") if words else []
 
 
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -121,6 +122,8 @@ class Codebook:
     letters: dict[int, int]  # code point -> symbol; 0 ends a word, 1 is any other letter, 2 goes on with a run
     word_tree: Tree
     letter_tree: Tree
+    tokens: int = 0  # of all training texts, end marks included
+    vocabulary: int = 0  # distinct ones
 
     @staticmethod
     def of(common: dict[str, int], ends: int, letters: dict[int, int], spelled: int, runs: int) -> "Codebook":
@@ -187,22 +190,49 @@ class Codebook:
         return Pieces(codes, tree.length[at], np.repeat(text_of, size))
 
 
-def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct codes in rising order, and each code's place among them."""
-    order = np.argsort(codes)
+def distinct(codes: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in rising order, and each code's place among them. ``kind`` "stable" is faster
+    for codes that are made of sorted parts."""
+    order = np.argsort(codes, kind=kind)
     ordered = codes[order]
-    new = np.ones(len(codes), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
+    new = _firsts(ordered)
     place = np.empty(len(codes), np.int32)
     place[order] = np.cumsum(new, dtype=np.int32) - 1
     return ordered[new], place
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return new
+
+
+def code_counts(codes: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in rising order, and how many of each are ``training`` ones."""
+    learned, codes = np.sort(codes[training]), np.sort(codes)
+    codes = codes[_firsts(codes)]
+    first = np.flatnonzero(_firsts(learned))
+    counts = np.zeros(len(codes), "<u4")
+    counts[np.searchsorted(codes, learned[first])] = np.diff(first, append=len(learned))
+    return codes, counts
+
+
+def word_numbers(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words and end marks of some texts: hashes of the distinct ones in rising order, each token's
+    place among them and its text, and the number of tokens of each text."""
+    numbers: dict[str, int] = {}
+    number = numbers.setdefault
+    flat = np.array([number(w, len(numbers)) for text in texts for w in (*text, END)], np.int64)
+    keys, place = distinct(np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in numbers], np.uint64))
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    return keys, place[flat], np.repeat(np.arange(len(texts)), sizes), sizes
+
+
 def path_logits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For distinct codes in rising order and how often each occurs in training texts: the logits of
     each code's decisions, one column per decision. Codes that share a context and their first
     decisions lie side by side, so a decision's counts are sums of neighbours."""
-    out = np.empty((len(codes), PIECE), np.float16)
+    out = np.empty((len(codes), PIECE), np.float32)
     taken = counts.astype(np.float32)
     for depth in range(PIECE - 1, -1, -1):
         shared = codes >> np.uint64(PIECE - depth)
@@ -215,7 +245,7 @@ def path_logits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces, texts: int, kind: int) -> np.ndarray:
     """The natural log probability of each text's decisions of one kind (0 words, 1 letters).
-    ``places`` (order x piece) are rows of ``logits``. Every text starts with the kind's weights, which
+    ``places`` (order x piece) are rows of ``logits``, which count in ``LOGIT_UNIT``. Every text starts with the kind's weights, which
     are refined after every ``STEP`` decisions; all texts take each step together."""
     sizes = np.bincount(pieces.text, pieces.length, texts).astype(np.int64)
     steps = -(-sizes // STEP)
@@ -229,17 +259,19 @@ def mixed_log_probability(logits: np.ndarray, places: np.ndarray, pieces: Pieces
     row = begin[inside // STEP] + np.repeat(rank, sizes)
     target = row * STEP + inside % STEP
     column = _ranges(np.zeros(len(pieces.length), np.int64), pieces.length)
-    seen = np.zeros((ORDERS, int(begin[-1]) * STEP), np.float16)
+    seen = np.zeros((ORDERS, int(begin[-1]) * STEP), np.int8)
     for k in range(ORDERS):
-        seen[k, target] = logits[np.repeat(places[k], pieces.length), column]
+        seen[k, target] = logits.reshape(-1)[np.repeat(places[k].astype(np.int64) * PIECE, pieces.length) + column]
     seen = seen.reshape(ORDERS, -1, STEP)
     weights = np.repeat(np.array(START[kind], np.float32)[:, None], texts, axis=1)
     total = np.zeros(texts)
     for a, n in zip(begin.tolist(), going.tolist(), strict=False):
-        x = seen[:, a:a + n].astype(np.float32)
+        x = seen[:, a:a + n] * np.float32(LOGIT_UNIT)
         mixed = np.einsum("kn,kns->ns", weights[:, :n], x)
-        chance = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
-        total[:n] += np.log(chance).sum(axis=1)
+        chance = 1 / (1 + np.exp(-np.minimum(np.maximum(mixed, -12), 12)))
+        four = chance[:, :STEP // 2] * chance[:, STEP // 2:]
+        four = four[:, :STEP // 4] * four[:, STEP // 4:]  # products of four: still far from the smallest number
+        total[:n] += np.log(four).sum(axis=1)
         weights[:, :n] += RATES[kind] * np.einsum("ns,kns->kn", 1 - chance, x)
     return total[rank] + (steps * STEP - sizes) * np.log(2)
 
@@ -261,7 +293,7 @@ def learn_codebook(train: DataFrame) -> Codebook:
                   "training_words")
     top = words.where((F.col("n") > 1) & (F.col("word") != END)).orderBy(F.desc("n"), "word").limit(CODEBOOK_WORDS).toArrow()
     common = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
-    ends = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
+    ends, tokens, vocabulary = words.agg(F.sum(F.when(F.col("word") == END, F.col("n"))), F.sum("n"), F.count("*")).first()
     known = train.sparkSession.sparkContext.broadcast(frozenset(common))
 
     def spell(batches):
@@ -273,7 +305,9 @@ def learn_codebook(train: DataFrame) -> Codebook:
     sums = words.where(F.col("word") != END).mapInArrow(spell, "letter long, n long").groupBy("letter").agg(F.sum("n")).collect()
     letters = dict(map(tuple, sums))
     spelled, runs = letters.pop(SPELLED, 0), letters.pop(RUNS, 0)
-    return Codebook.of(common, ends, letters, spelled, runs)
+    book = Codebook.of(common, ends or 0, letters, spelled, runs)
+    book.tokens, book.vocabulary = tokens or 0, vocabulary
+    return book
 
 
 def spelling_counts(words, common) -> Counter:
@@ -320,181 +354,109 @@ def _unpack(packed: bytes, size: int, width: int, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind)
 
 
-def model_scores(docs: DataFrame, codebook: Codebook) -> DataFrame:
-    """``doc_id``, ``score`` (log10 probability by the mixing model) and ``bytes`` of every text.
+def block_scores(docs: DataFrame, codebook: Codebook) -> DataFrame:
+    """For every text: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens found in training texts),
+    ``log_counts`` (sum of log10 of a token's count + ``ALPHA``), ``score`` (log10 probability by the mixing
+    model) and ``bytes``.
 
-    Texts are dealt into blocks. A block asks once for each of its codes and says how often its training
-    texts hold it; the codes of all blocks meet by slices of the hash range, where they are added up, and
-    the logits go back to the blocks. Blocks and slices both become more as the corpus grows."""
+    Texts are dealt into blocks. A block asks once for each of its codes and words and says how often its
+    training texts hold it; the codes and words of all blocks meet by slices of the hash range, where they are
+    added up, and logits and counts go back to the blocks. Blocks and slices both become more as the corpus
+    grows; what is exchanged is at most an entry for each distinct code of a block."""
     book = docs.sparkSession.sparkContext.broadcast(codebook)
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     slice_bits = max(8, (chars // SLICE_CHARS).bit_length())
-    shift = np.uint64(64 - slice_bits)
-    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(chars // MODEL_CHARS + 1)).alias("block"), "doc_id", "held_out", "text")
-
-    def codes_of(texts: list[str | None]):
-        streams, unknown = book.value.pieces([text_words(t) for t in texts])
-        codes, places = distinct(np.concatenate([s.codes.reshape(-1) for s in streams]))
-        return streams, unknown, codes, places
+    shift, word_slices = np.uint64(64 - slice_bits), 1 << slice_bits  # slices of words lie behind those of codes
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chars // MODEL_CHARS + 1)).alias("block"),
+                        "doc_id", "held_out", "text")
+
+    def asked(block: int, first: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        slices = (codes >> shift).astype(np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(codes)]
+        rows = [(first + int(slices[a]), block, b - a, _pack(np.diff(codes[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                          ["slice", "block", "size", "codes", "counts"])
 
     def ask(batches):
         for table in _groups(batches, "block"):
             block, learns = table["block"][0].as_py(), ~np.array(table["held_out"].to_pylist(), bool)
-            streams, _, codes, places = codes_of(table["text"].to_pylist())
-            training = np.concatenate([np.tile(learns[s.text], ORDERS) for s in streams])
-            counts = np.bincount(places[training], minlength=len(codes)).astype("<u4")
-            slices = (codes >> shift).astype(np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(codes)]
-            rows = [(int(slices[a]), block, b - a, _pack(np.diff(codes[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
-                    for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()),
-                                                strict=True)], ["slice", "block", "size", "codes", "counts"])
+            words = [text_words(t) for t in table["text"].to_pylist()]
+            keys, place, owner, _ = word_numbers(words)
+            yield asked(block, word_slices, keys, np.bincount(place, learns[owner], len(keys)).astype("<u4"))
+            streams, _ = book.value.pieces(words)
+            yield asked(block, 0, *code_counts(np.concatenate([s.codes.reshape(-1) for s in streams]),
+                                               np.concatenate([np.tile(learns[s.text], ORDERS) for s in streams])))
 
     def answer(batches):
         for table in _groups(batches, "slice"):
             sizes = table["size"].to_pylist()
             codes, places = distinct(np.concatenate(
-                [np.cumsum(_unpack(c.as_py(), n, 8, "<u8"), dtype=np.uint64) for c, n in zip(table["codes"], sizes, strict=True)]))
+                [np.cumsum(_unpack(c.as_py(), n, 8, "<u8"), dtype=np.uint64) for c, n in zip(table["codes"], sizes, strict=True)]), "stable")
             counts = np.concatenate([_unpack(c.as_py(), n, 4, "<u4")[:, 0] for c, n in zip(table["counts"], sizes, strict=True)])
-            logits = path_logits(codes, np.bincount(places, counts, len(codes)).astype(np.int64))
+            counts = np.bincount(places, counts, len(codes)).astype("<i8")
+            if table["slice"][0].as_py() < word_slices:
+                counts = np.clip(np.rint(path_logits(codes, counts) / LOGIT_UNIT), -127, 127).astype(np.int8)
             ends = np.cumsum(sizes).tolist()
             for block, a, b in zip(table["block"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block], pa.int64()), table["slice"][:1].combine_chunks(), pa.array([b - a], pa.int64()),
-                     pa.array([pa.compress(logits[places[a:b]].tobytes(), "zstd", asbytes=True)], pa.binary())], ["block", "slice", "size", "logits"])
+                     pa.array([pa.compress(counts[places[a:b]].tobytes(), "zstd", asbytes=True)], pa.binary())], ["block", "slice", "size", "found"])
 
     def score(batches):
         for table in _groups(batches, "block"):
-            asked = table["slice"].to_numpy() < 0
-            own = table.filter(pa.array(asked))
-            texts, answers = own["text"].to_pylist(), table.filter(pa.array(~asked))
-            logits = np.frombuffer(b"".join(
-                [pa.decompress(p.as_py(), 2 * PIECE * n, "zstd", asbytes=True)
-                 for p, n in zip(answers["logits"], answers["size"].to_pylist(), strict=True)]), "<f2").reshape(-1, PIECE)
-            streams, total, _, places = codes_of(texts)
+            slices = table["slice"].to_numpy()
+            own = table.filter(pa.array(slices < 0))
+
+            def found(chosen: np.ndarray, width: int, kind: str) -> np.ndarray:
+                some = table.filter(pa.array(chosen))
+                return np.frombuffer(b"".join([pa.decompress(p.as_py(), width * n, "zstd", asbytes=True)
+                                               for p, n in zip(some["found"], some["size"].to_pylist(), strict=True)]), kind)
+
+            texts = own["text"].to_pylist()
+            words = [text_words(t) for t in texts]
+            _, place, owner, sizes = word_numbers(words)
+            counts = found(slices >= word_slices, 8, "<i8")[place]
+            known, log_counts = (np.bincount(owner, x, len(texts)) for x in (counts > 0, np.log10(counts + ALPHA)))
+            logits = found((slices >= 0) & (slices < word_slices), PIECE, np.int8).reshape(-1, PIECE)
+            streams, total = book.value.pieces(words)
+            _, places = distinct(np.concatenate([s.codes.reshape(-1) for s in streams]))
             at = 0
             for kind, pieces in enumerate(streams):
                 size = pieces.codes.size
                 total = total + mixed_log_probability(logits, places[at:at + size].reshape(ORDERS, -1), pieces, len(texts), kind)
                 at += size
             size = [len((t or "").encode("utf-8", "replace")) for t in texts]
-            yield pa.RecordBatch.from_arrays([own["doc_id"].combine_chunks(), pa.array(total / np.log(10)), pa.array(size, pa.int64())],
-                                             ["doc_id", "score", "bytes"])
+            yield pa.RecordBatch.from_arrays(
+                [own["doc_id"].combine_chunks(), own["held_out"].combine_chunks(), pa.array(sizes), pa.array(known.astype(np.int64)),
+                 pa.array(log_counts), pa.array(total / np.log(10)), pa.array(size, pa.int64())],
+                ["doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "bytes"])
 
     answers = (texts.repartition("block").sortWithinPartitions("block")
                .mapInArrow(ask, "slice long, block long, size long, codes binary, counts binary")
                .repartition("slice").sortWithinPartitions("slice")
-               .mapInArrow(answer, "block long, slice long, size long, logits binary"))
-    both = texts.select("block", F.lit(-1).cast("long").alias("slice"), "doc_id", "text").unionByName(answers, allowMissingColumns=True)
-    return both.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(score, "doc_id long, score double, bytes long")
-
-
-def unigram_sums(docs: DataFrame) -> DataFrame:
-    """Per text: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens found in training
-    texts), ``log_counts`` (sum of log10 of count + 0.1) and ``new_words``, which add up to the number
-    of distinct training tokens. ``docs`` holds ``doc_id``, ``held_out`` and ``text``."""
-    def pack(batches):
-        for batch in batches:
-            texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
-            held = np.array(batch["held_out"].to_pylist(), bool)
-            for a, b in in_chunks(texts, BLOCK_CHARS):
-                numbers: dict[str, int] = {}
-                number = numbers.setdefault
-                words = [[number(w, len(numbers)) for w in (*text_words(t), END)] for t in texts[a:b]]
-                sizes = [len(w) for w in words]
-                flat = np.concatenate([np.array(w, np.int64) for w in words])
-                pairs, times = np.unique(flat * (b - a) + np.repeat(np.arange(b - a), sizes), return_counts=True)
-                word, doc = pairs // (b - a), pairs % (b - a)
-                training = np.bincount(word, times * ~held[a:b][doc], len(numbers)).astype(np.int64)
-                keys = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in numbers], np.uint64)
-                entries = np.stack((doc, times), 1).astype("<u4")
-                short = entries.max(initial=0) < 256
-                packed = (entries.astype(np.uint8) if short else entries).tobytes()
-                ends = np.cumsum(np.bincount(word, minlength=len(numbers))) * (2 if short else 8)
-                block = xxhash.xxh3_64_intdigest(np.array(doc_ids[a:b], np.int64).tobytes()) >> 1
-                offsets = pa.py_buffer(np.concatenate(([0], ends)).astype(np.int32).tobytes())
-                table = pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), block, np.int64)), pa.array(training),
-                     pa.array(np.full(len(keys), short)), pa.Array.from_buffers(
-                         pa.binary(), len(keys), [None, offsets, pa.py_buffer(packed)])],
-                    ["word", "block", "n", "short", "texts"])
-                for at in range(0, len(table), 20_000):
-                    yield table.slice(at, 20_000)
-                about = np.array([list(x) for x in zip(doc_ids[a:b], held[a:b], sizes, strict=True)], "<i8").tobytes()
-                yield pa.RecordBatch.from_arrays(  # the block's texts themselves: ``short`` is null
-                    [pa.array([block], pa.int64()), pa.array([block], pa.int64()), pa.array([0], pa.int64()),
-                     pa.array([None], pa.bool_()), pa.array([about], pa.binary())], ["word", "block", "n", "short", "texts"])
-
-    def unpack(batches):
-        """Rows come sorted by block."""
-        last, about, parts = None, None, []
-
-        def close():
-            doc_ids, held, sizes = np.frombuffer(about, "<i8").reshape(-1, 3).T
-            sums, known, new = np.zeros(len(doc_ids)), np.zeros(len(doc_ids)), 0
-            for entries, counts, per_word, first in parts:
-                weight = np.repeat(np.log10(counts + ALPHA), per_word) * entries[:, 1]
-                sums += np.bincount(entries[:, 0], weight, len(doc_ids))
-                known += np.bincount(entries[:, 0], np.repeat(counts > 0, per_word) * entries[:, 1], len(doc_ids))
-                new += first
-            new_words = np.zeros(len(doc_ids), np.int64)
-            new_words[0] = new
-            return pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids), pa.array(held > 0), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(sums),
-                 pa.array(new_words)], ["doc_id", "held_out", "n_tokens", "n_known", "log_counts", "new_words"])
-
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if a == b:
-                    continue
-                if last is not None and blocks[a] != last:
-                    yield close()
-                    about, parts = None, []
-                last = blocks[a]
-                part = batch.slice(a, b - a)
-                kinds = np.array([2 if v is None else int(v) for v in part["short"].to_pylist()])
-                for kind, width in ((0, 8), (1, 2), (2, 0)):
-                    some = part.take(pa.array(np.flatnonzero(kinds == kind)))
-                    packed = some["texts"].to_pylist()
-                    if kind == 2:
-                        about = packed[0] if packed else about
-                    elif packed:
-                        entries = np.frombuffer(b"".join(packed), np.uint8 if kind else np.dtype("<u4"))
-                        parts.append((entries.reshape(-1, 2).astype(np.int64), some["total"].to_numpy(),
-                                      np.array([len(p) for p in packed]) // width, int(some["first"].to_numpy().sum())))
-        if last is not None:
-            yield close()
-
-    packed = docs.mapInArrow(pack, "word long, block long, n long, short boolean, texts binary")
-    same = Window.partitionBy("word")
-    first = (F.row_number().over(same.orderBy("block")) == 1) & (F.sum("n").over(same) > 0)
-    counted = packed.select("word", "block", "short", "texts", F.sum("n").over(same).alias("total"),
-                            first.cast("long").alias("first"))
-    return counted.repartition("block").sortWithinPartitions("block").mapInArrow(
-        unpack, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, new_words long")
+               .mapInArrow(answer, "block long, slice long, size long, found binary"))
+    both = texts.withColumn("slice", F.lit(-1).cast("long")).unionByName(answers, allowMissingColumns=True)
+    return both.repartition("block").sortWithinPartitions("block", "slice").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, bytes long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text of ``docs``, learning from the rows where ``held_out`` is false.
 
-    ``docs`` needs ``doc_id`` (unique), ``held_out`` and ``text``; other columns are ignored, a null
-    text is empty. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end mark), ``n_known``
+    ``docs`` needs ``doc_id``, ``held_out`` and ``text``; other columns are ignored, a null text is empty.
+    Repeated rows are scored and learned from as often as they occur, also without a ``doc_id``. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end mark), ``n_known``
     (those found in training texts), ``train_tokens``, ``base_score`` (log10 probability by word
     counts), ``score`` (log10 probability by the mixing model), ``total_bits`` and ``bits_per_byte``
     (null for an empty text).
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "held_out", "text")
-    sums = stage(unigram_sums(docs), "unigram_sums")
-    tokens, words = sums.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_words")).first()
-    tokens, words = tokens or 0, words or 0
-    scores = model_scores(docs, learn_codebook(docs.where(~F.col("held_out"))))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
+    book = learn_codebook(docs.where(~F.col("held_out")))
     bits = F.col("score") * F.lit(-float(np.log2(10)))
-    return sums.join(scores, "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(tokens + ALPHA * (words + 1)))).alias("base_score"),
+    return block_scores(docs, book).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(book.tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(book.tokens + ALPHA * (book.vocabulary + 1)))).alias("base_score"),
         "score", bits.alias("total_bits"), F.when(F.col("bytes") > 0, bits / F.col("bytes")).alias("bits_per_byte"))

@@ -330,7 +330,7 @@ def test_path_logits_equal_plain_counts():
 def test_weights_are_refined_from_the_first_decisions_on():
     rng = np.random.default_rng(4)
     lengths, owner = rng.integers(1, 13, 90), np.repeat([0, 2, 3], [5, 25, 60])
-    logits = rng.normal(1, 2, (40, context_mixing.PIECE)).astype(np.float16)
+    logits = rng.normal(8, 16, (40, context_mixing.PIECE)).astype(np.int8)
     places = rng.integers(0, 40, (3, 90))
     pieces = context_mixing.Pieces(np.zeros((3, 90), np.uint64), lengths, owner)
     got = context_mixing.mixed_log_probability(logits, places, pieces, 4, 0)
@@ -338,7 +338,7 @@ def test_weights_are_refined_from_the_first_decisions_on():
         seen = np.array([logits[places[:, i], d] for i in np.flatnonzero(owner == text) for d in range(lengths[i])], float)
         weights, total = np.array(context_mixing.START[0]), 0.0
         for at in range(0, len(seen), context_mixing.STEP):
-            x = seen[at:at + context_mixing.STEP]
+            x = seen[at:at + context_mixing.STEP] * context_mixing.LOGIT_UNIT
             chance = 1 / (1 + np.exp(-x @ weights))
             total += np.log(chance).sum()
             weights = weights + context_mixing.RATES[0] * (1 - chance) @ x
@@ -361,3 +361,18 @@ def test_language_model_scores(spark):
         assert got.score < 0 and got.held_out == (i % 10 == 0)
     held = [r for r in out.values() if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_repeated_texts_and_null_ids_are_scored_each(spark):
+    rows = [(1, "a b", False), (1, "a b", False), (None, "a c", False), (None, None, True), (2, "a z", None), (3, "b q", True)]
+    out = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in out) == [(0, 1, 1), (0, 3, 3), (1, 3, 3), (1, 3, 3), (2, 3, 3), (3, 3, 2)]
+    assert {r.train_tokens for r in out} == {12}
+
+
+def test_code_counts_equal_plain_counts():
+    rng = np.random.default_rng(7)
+    codes, training = rng.integers(0, 50, 400).astype(np.uint64), rng.random(400) < 0.3
+    found, counts = context_mixing.code_counts(codes, training)
+    assert dict(zip(found.tolist(), counts.tolist())) == {c: int(training[codes == c].sum()) for c in set(codes.tolist())}
+    assert (np.diff(found.astype(int)) > 0).all()
