@@ -2,7 +2,8 @@
 
 Equal vectors are one class. The sides of random hyperplanes on which a class lies give it a
 key in each of several tables, and classes that share a key in some table are compared by
-exact cosine in double precision. The number of tables follows from the recall asked for at the
+exact cosine in double precision. They are first compared by the sides alone, a few bytes each, so that
+only classes that have a likely partner in a bucket are fetched with their embeddings. The number of tables follows from the recall asked for at the
 threshold. Pairs are never listed: buckets are cut into tiles of bounded size, and a task
 returns each class's number of links and just enough links to keep the tile connected. A pair
 counts only in the first table where its classes meet.
@@ -74,6 +75,33 @@ def tile_links(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, units: np.n
     return ids[has].tolist(), ids[root[has]].tolist(), count[has].astype(np.int64).tolist()
 
 
+def most_differences(bits: int, threshold: float) -> float:
+    """Hyperplanes that may part two vectors at the threshold: seven standard deviations above the mean, so
+    that far less than one such pair in a million differs more."""
+    apart = math.acos(threshold) / math.pi
+    return bits * apart + 7 * math.sqrt(bits * apart * (1 - apart)) + 1
+
+
+def whole_tiles(batches):
+    """Rows come sorted by tile. Yields tables of whole tiles, each with the tiles' first rows and its end."""
+    def cut(table: pa.Table):
+        tiles = table["tile"].to_numpy()
+        return table, [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        tiles = batch["tile"].to_numpy()
+        if not len(tiles):
+            continue
+        last = int(np.searchsorted(tiles, tiles[-1]))  # the batch's last tile may go on
+        if last or (held and held[0]["tile"][0].as_py() != tiles[0]):
+            yield cut(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield cut(pa.Table.from_batches(held))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.999, seed: int = 0) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -108,36 +136,53 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.
                 for i, row in zip(at, sides.reshape(len(at), tables, planes) @ places, strict=True):
                     keys[i] = row
             yield pa.RecordBatch.from_arrays(
-                [batch["class_id"], batch["size"], batch["label"], batch["embedding"],
-                 pa.array(keys, pa.list_(pa.int64()))], ["class_id", "size", "label", "embedding", "keys"])
+                [batch["class_id"], batch["size"], batch["label"], batch["embedding"], pa.array(keys, pa.list_(pa.int64())),
+                 pa.array([np.packbits(k[:, None] & places > 0).tobytes() for k in keys], pa.binary())],
+                ["class_id", "size", "label", "embedding", "keys", "sides"])
 
     kind, label = classes.frame.schema["embedding"].dataType, classes.frame.schema["label"].dataType
     signed = stage(classes.frame.select("class_id", "size", "label", "embedding").mapInArrow(
         sign, f"class_id long, size long, label {label.simpleString()}, embedding {kind.simpleString()}, "
-              "keys array<long>"), "vector_keys")
+              "keys array<long>, sides binary"), "vector_keys")
     entries = signed.select("class_id", "label", F.size("embedding").alias("width"), F.posexplode("keys").alias("table", "key"))
     bucket = ["label", "width", "table", "key"]
     shared = stage(entries.groupBy(*bucket).agg(F.count("*").alias("members")).where("members > 1"), "vector_buckets")
-    member = signed.select("*", F.size("embedding").alias("width"), F.posexplode("keys").alias("table", "key"))
+    member = signed.select("class_id", "label", "sides", F.size("embedding").alias("width"), F.posexplode("keys").alias("table", "key"))
     blocks = F.ceil(F.col("members") / TILE).cast("int")
     own = F.pmod(F.xxhash64("class_id"), blocks).cast("int")
     tiled = (member.join(shared, bucket).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select(F.xxhash64(*bucket, F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "table",
                      (F.col("own") > F.col("other")).alias("second"), (F.col("own") != F.col("other")).alias("across"),
-                     "class_id", "size", "keys", "embedding"))
+                     "class_id", "sides"))
+    allowed = most_differences(planes * tables, threshold)
 
-    def compare(batches):
-        held: list[pa.RecordBatch] = []
+    def screen(batches):
+        """Members of a tile that differ little enough from another one they are compared with."""
+        for table, cuts in whole_tiles(batches):
+            sides = np.frombuffer(b"".join(table["sides"].to_pylist()), np.uint8).reshape(len(table), -1)
+            second, across = (np.array(table[c].to_pylist(), bool) for c in ("second", "across"))
+            likely = np.zeros(len(table), bool)
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if b - a > 1:
+                    signs = 1 - 2 * np.unpackbits(sides[a:b], axis=1, count=planes * tables).astype(np.float32)
+                    near = signs @ signs.T >= planes * tables - 2 * allowed
+                    if across[a]:
+                        near &= second[a:b, None] != second[a:b]
+                    else:
+                        np.fill_diagonal(near, False)
+                    likely[a:b] = near.any(axis=1)
+            yield from table.select(["tile", "table", "second", "across", "class_id"]).filter(pa.array(likely)).to_batches()
+
+    likely = stage(tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        screen, "tile long, table int, second boolean, across boolean, class_id long"), "vector_candidates")
+    fetched = likely.join(signed.select("class_id", "size", "keys", "embedding"), "class_id")
 
-        def close(table: pa.Table):
-            """Compare every tile of a run of whole tiles."""
+    def compare(batches):
+        for table, cuts in whole_tiles(batches):
             out: tuple[list, list, list] = ([], [], [])
-            tiles = table["tile"].to_numpy()
-            ids, sizes = table["class_id"].to_numpy(), table["size"].to_numpy()
-            in_table = table["table"].to_numpy()
+            ids, sizes, in_table = (table[c].to_numpy() for c in ("class_id", "size", "table"))
             second, across = (np.array(table[c].to_pylist(), bool) for c in ("second", "across"))
-            cuts = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if b - a > 1:
                     part = table.slice(a, b - a).combine_chunks()
@@ -146,21 +191,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.
                                       bool(across[a]), int(in_table[a]), threshold)
                     for column, values in zip(out, some, strict=True):
                         column += values
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["class_id", "linked", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["class_id", "linked", "n"])
 
-        for batch in batches:
-            tiles = batch["tile"].to_numpy()
-            if not len(tiles):
-                continue
-            last = int(np.searchsorted(tiles, tiles[-1]))  # the batch's last tile may go on
-            if last or (held and held[0]["tile"][0].as_py() != tiles[0]):
-                yield close(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield close(pa.Table.from_batches(held))
-
-    found = stage(tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, FOUND), "vector_links")
+    found = stage(fetched.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, FOUND), "vector_links")
     reached = connected_components(found, "class_id", "linked")
     counts = found.groupBy("class_id").agg(F.sum("n").alias("n"))
     result = stage(classes.frame.join(counts, "class_id", "left").join(

@@ -106,6 +106,19 @@ def test_embedding_links_equal_brute_force(spark):
     assert all((out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True) for i in range(400, len(rows)))
 
 
+def test_pairs_at_the_threshold_are_found_by_default(spark):
+    rng = np.random.default_rng(8)
+    first, other = rng.normal(size=(2, 1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.9805 * first + np.sqrt(1 - 0.9805 ** 2) * other
+    rows = [(2 * i + k, v.tolist(), "x") for i, pair in enumerate(zip(first, near)) for k, v in enumerate(pair)]
+    out = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    found = sum(r.n_links == 1 and r.component_id == r.vec_id - 1 for r in out if r.vec_id % 2)
+    assert found >= 0.99 * 1500 and all(r.n_links <= 1 for r in out)
+
+
 def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 8)
     rng = np.random.default_rng(8)
