@@ -265,11 +265,21 @@ def test_ids_survive_the_range_coder(bits):
     rng = np.random.default_rng(bits)
     for n in (0, 1, 3, 5000):
         ids = np.repeat(rng.integers(0, 2**bits - 1, n), 1 + (bits == 3))[:n]
-        blocks, checksums = token_files.encode_ids(ids, bits)
-        assert (token_files.decode_ids(blocks, checksums, n, bits) == ids).all()
+        blocks, checksums = token_files.encode_ids(ids)
+        assert (token_files.decode_ids(blocks, checksums, n) == ids).all()
     damaged = [blocks[0][:8] + b"\x00\x01\x02\x03" + blocks[0][12:], *blocks[1:]]
     with pytest.raises(ValueError, match="damaged"):
-        token_files.decode_ids(damaged, checksums, n, bits)
+        token_files.decode_ids(damaged, checksums, n)
+
+
+def test_frequent_ids_cost_few_bits_in_any_order():
+    # Without any order between ids only their own counts can tell them.
+    rng = np.random.default_rng(5)
+    known = rng.choice(50_000, 200, replace=False)
+    ids = known[np.minimum(rng.geometric(0.2, 40_000) - 1, 199)]
+    chances = np.unique(ids, return_counts=True)[1] / len(ids)
+    entropy = -(chances * np.log2(chances)).sum()
+    assert 8 * sum(map(len, token_files.encode_ids(ids)[0])) / len(ids) < 1.25 * entropy
 
 
 def test_token_files_hold_every_text_in_order(spark, scratch):
