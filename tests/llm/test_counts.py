@@ -125,9 +125,12 @@ def test_secrets_equal_plain_patterns(spark):
     # Credentials below are made up for the test.
     key = "AKIA" + "Q7" * 10
     rows = [*texts(10), f"password=abc {key} x", 'é Token: "abcdefgh" api_key = secret=abcdef', f"{'0a1b2c3d' * 5} AKIA12",
-            "secret: token: abcdefgh", "aws Zx9Kq2Lm7Pw4Rt8Yv3Bn6Hd1 plain-long-dashed-words-here-too", "PASSWD=a.b-c/d+e", None]
+            "secret: token: abcdefgh", "aws Zx9Kq2Lm7Pw4Rt8Yv3Bn6Hd1 plain-long-dashed-words-here-too", "PASSWD=a.b-c/d+e", None,
+            """{'ApiKey': 'a1_b2=c3', "TOKEN"  =  "short", passwd:=abcdefg}""", "api-key=abcdefgh secret\t=abcdefgh token:\nabcdefgh"]
     out = by_id(secrets.secret_report(documents(spark, rows)))
-    patterns = (("assign", re.compile(secrets.ASSIGN), lambda m: len(m[2]) >= 6),
+    # Written out here, so that an error in the library's own pattern shows.
+    assign = r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = (("assign", re.compile(assign), lambda m: len(m[2]) >= 6),
                 ("access", re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
                 ("hex", re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 24))
     for i, text in enumerate(rows):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -52,6 +53,23 @@ def test_word_scores_dont_depend_on_the_other_words():
     assert (together[:3, 2] < -900).all() and together[3].min() > -900
 
 
+def test_labels_are_the_best_of_all_labellings():
+    rng = np.random.default_rng(3)
+    words = [f"word{i}" for i in range(30)]
+    model = language.LanguageModel(["aa", "bb", "cc"], np.zeros((language.SLOTS, 3), np.float32), {}, switch=0.7)
+    model.ids, model.used = {w: i for i, w in enumerate(words, 1)}, len(words)
+    model.scores = np.vstack((np.zeros(3), rng.normal(size=(len(words), 3))))
+
+    def total(rows, labels) -> float:
+        return sum(model.scores[r, k] for r, k in zip(rows, labels, strict=True)) - 0.7 * np.count_nonzero(np.diff(labels))
+
+    texts = [" ".join(rng.choice(words, n)) for n in [1, 2, 3, 7, 7, 5, 6, 4] * 3]
+    for tokens, labels, _ in model.label(texts):
+        rows = [model.ids[t] for t in tokens]
+        best = max(total(rows, other) for other in product(range(3), repeat=len(rows)))
+        assert total(rows, labels) == pytest.approx(best)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = {r.doc_id: r.lang for r in read_table(spark, folder, "documents").select("doc_id", "lang").collect()}
