@@ -1,8 +1,8 @@
-"""Column-level operators: renaming, conforming to a required set, projecting."""
+"""Column-level operators: renaming, and dropping rows by their nulls."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,28 +25,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[mapping.get(name, name) for name in df.columns])
 
 
-def conform_columns(
-    df: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
-) -> tuple[DataFrame, list[str]]:
-    """Check required columns and project to those present.
-
-    Fails naming every missing required column at once. Returns the projection and
-    the list of optional columns that are absent (those only narrow the result).
-    """
-    present = set(df.columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise MissingColumnsError(missing)
-    absent_optional = [c for c in optional if c not in present]
-    keep = [c for c in list(required) + list(optional) if c in present]
-    return df.select(*keep), absent_optional
-
-
-def project_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Select and order output columns (surrogate key first by convention)."""
-    return df.select(*columns)
-
-
 def drop_null_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove rows where any of ``columns`` is null (a dimension without a null member)."""
     return df.dropna(how="any", subset=list(columns))

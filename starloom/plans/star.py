@@ -20,7 +20,7 @@ from starloom.functions.cleaning import (
     null_sentinel,
     parse_date,
 )
-from starloom.operators.columns import MissingColumnsError, rename_columns
+from starloom.operators.columns import MissingColumnsError, drop_null_members, rename_columns
 from starloom.operators.dedup import distinct_members, keep_first
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.lookup import lookup_key
@@ -83,7 +83,7 @@ def dimension_members(clean: DataFrame, spec: DimensionSpec, order_col: str = "r
     key = spec.present_key(clean.columns)
     rows = clean.select(order_col, *attributes)
     if spec.drop_null:
-        rows = rows.dropna(how="any", subset=list(key))
+        rows = drop_null_members(rows, key)
     if set(key) == set(attributes):
         members = distinct_members(rows, list(attributes), order_col)
     else:
@@ -130,7 +130,7 @@ def members_in_one_pass(clean: DataFrame, specs: list[DimensionSpec],
         members = staged.frame.where(F.col("_set") == gid(key)).select(*key, "first_row")
         rows = by_set.get(gid(key), 0)
         if spec.drop_null:
-            members = members.dropna(how="any", subset=key)
+            members = drop_null_members(members, key)
             rows = None
         for d in spec.derived:
             members = members.withColumn(d.name, d.compute(F.col(d.source)))
