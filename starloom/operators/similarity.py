@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sinks.staging import stage
+from starloom.sinks.staging import stage_table
 
 SHORT = 64  # characters; pairs whose shorter text is at most this long meet by two deletions
+TASK_REMAINDERS = 1 << 21  # remainders that one task joins, whatever the number of texts
 
 
 def _shortened(text: Column) -> Column:
@@ -28,13 +29,24 @@ def _keys(parts: Column) -> Column:
     return F.explode(F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p))))
 
 
-def _short_pairs(texts: DataFrame) -> DataFrame:
-    left = F.flatten(F.transform(_shortened(F.col("text")), _shortened))
-    keys = texts.where(F.length("text") <= SHORT + 2).select("id", _keys(left).alias("key"))
-    return keys.select(F.col("id").alias("a"), "key").join(keys.select(F.col("id").alias("b"), "key"), "key").where("a < b")
+def _meet(left: DataFrame, right: DataFrame, on: list[str], tasks: int) -> DataFrame:
+    """Join remainders by a shuffle. There are hundreds for each text, which the planner, going by the size
+    of the texts, would take for few enough to collect and broadcast."""
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("shuffle_hash"), on)
 
 
-def _long_pairs(texts: DataFrame) -> DataFrame:
+def _short_pairs(texts: DataFrame, tasks: int) -> DataFrame:
+    # Characters i < j are left out, 0 meaning none.
+    n = F.length("text")
+    places = texts.where(n <= SHORT + 2).select("id", "text", F.explode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))).alias("i"))
+    places = places.select("id", "text", "i", F.explode(F.sequence(F.when(F.col("i") == 0, 0).otherwise(F.col("i") + 1), n)).alias("j"))
+    text, i, j = F.col("text"), F.col("i"), F.col("j")
+    left = F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, j - i - 1), F.substring(text, j + 1, n))
+    keys = places.select("id", F.xxhash64(left).alias("key"))
+    return _meet(keys.select(F.col("id").alias("a"), "key"), keys.select(F.col("id").alias("b"), "key"), ["key"], tasks).where("a < b")
+
+
+def _long_pairs(texts: DataFrame, tasks: int) -> DataFrame:
     """Each text is cut at its middle; a shorter or equally long one is cut near the same place."""
     texts = texts.where(F.length("text") > SHORT).withColumn("n", F.length("text"))
     text, n, cut = F.col("text"), F.col("n"), F.floor(F.col("m") / 2).cast("int")
@@ -51,7 +63,7 @@ def _long_pairs(texts: DataFrame) -> DataFrame:
         [cut - 1, cut, cut + 1], [F.col("m") - cut + d for d in (-1, 0, 1)]).alias("h"))
     a, b = (side.select(F.col("id").alias(name), "m", F.col("h.half").alias("half"), _keys(F.col("h.parts")).alias("key"))
             for side, name in ((middle, "a"), (near, "b")))
-    return a.join(b, ["m", "half", "key"]).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _meet(a, b, ["m", "half", "key"], tasks).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
@@ -60,9 +72,14 @@ def near_texts(texts: DataFrame) -> DataFrame:
     ``texts`` has a column ``text``; repeats count, nulls are ignored, an empty text is a text. Returns
     ``text_a`` (the smaller one in code-point order), ``text_b``, ``distance``, ``rows_a`` and ``rows_b``
     (rows with each text). No pair is missing, however long its texts or common their words."""
-    counted = stage(texts.where(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("rows"))
-                    .withColumn("id", F.monotonically_increasing_id()), "near_texts")
-    pairs = _short_pairs(counted).select("a", "b").unionByName(_long_pairs(counted)).distinct()
+    n = F.length("text").cast("long")
+    staged = stage_table(texts.where(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("rows"))
+                         .withColumn("id", F.monotonically_increasing_id()), "near_texts",
+                         metrics={"remainders": F.sum(F.when(n <= SHORT + 2, n * n / 2).otherwise(10 * n)).cast("long")})
+    counted = staged.frame
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, staged.metrics["remainders"] // TASK_REMAINDERS + 1)
+    spread = counted.repartition(tasks, "id")
+    pairs = _short_pairs(spread, tasks).select("a", "b").unionByName(_long_pairs(spread, tasks)).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(counted.select(F.col("id").alias(side), F.struct("text", "rows").alias(f"_{side}")), side)
     first, second = F.least("_a", "_b"), F.greatest("_a", "_b")

@@ -41,3 +41,9 @@ def test_pairs_equal_a_plain_comparison(spark, lengths):
 
 def test_no_texts_give_no_pairs(spark):
     assert near_texts(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_remainders_are_never_collected(spark):
+    plan = near_texts(spark.createDataFrame([("ANDINA",), ("ANDINO",)], "text string"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "key#" in line]
+    assert len(joins) == 2 and all("ShuffledHashJoin" in j for j in joins)
