@@ -12,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.lookup import may_broadcast
 from starloom.plans.model import DimensionSpec
+from starloom.sinks.staging import stage_table
 
 
 def null_audit(df: DataFrame, columns: Sequence[str] | None = None,
@@ -78,11 +80,15 @@ def star_integrity(dims: Mapping[str, DataFrame], specs: Sequence[DimensionSpec]
 def exact_repeats(df: DataFrame, columns: Sequence[str], order_col: str = "row_id") -> DataFrame:
     """Groups of rows equal in every one of ``columns`` (null = null, NaN = NaN).
 
-    ``(first_row, copies)`` per group with two or more rows. Grouping combines on the
+    ``(first_row, copies)`` per group with two or more rows. Hashes are counted first, so that
+    only rows whose hash occurs again are grouped by all their columns. Grouping combines on the
     map side, so a heavily repeated row never reaches one task as raw rows.
     """
+    hashed = df.select(order_col, *columns, F.xxhash64(*columns).alias("_hash"))
+    again = stage_table(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash"), "repeated_hashes")
+    few = again.frame.hint("broadcast") if may_broadcast(again.rows, again.frame.schema) else again.frame
     return (
-        df.groupBy(*columns)
+        hashed.join(few, "_hash", "left_semi").groupBy(*columns)
         .agg(F.min(order_col).alias("first_row"), F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_row", "copies")
