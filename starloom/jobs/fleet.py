@@ -3,28 +3,48 @@ company under respelled names or dirty tax ids; a vehicle is a chassis number.""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.jobs.identity import company_clusters
 from starloom.jobs.permits import clean_rows
-from starloom.operators.lookup import lookup_key
+from starloom.operators.lookup import lookup_key, may_broadcast
 from starloom.plans import freight
 from starloom.plans.star import build_dimension
 from starloom.session import ship_package
-from starloom.sinks.staging import stage
+from starloom.sinks.staging import stage, stage_table
 
 EXPIRY_DAYS = 90
+CARRIER_TASKS = 16  # tasks that share the rows of one company where companies are too many to broadcast
 
 
-def carrier_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned permit rows with ``carrier_id``, the smallest company member of their carrier."""
+def carrier_rows(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned permit rows (their company and ``columns``, if given) with ``carrier_id``, the smallest company
+    member of their carrier. One company may hold a large share of all rows, so no task sorts all rows of a company."""
     ship_package(spark)
     clean = clean_rows(spark, folder)
     companies = stage(build_dimension(clean, freight.DIM_EMPRESA), "companies")
-    carriers = stage(companies.join(company_clusters(companies), "ID_EMPRESA").select(
+    carriers = stage_table(companies.join(company_clusters(companies), "ID_EMPRESA").select(
         "RUC", "RAZON_SOCIAL", F.col("cluster_id").alias("carrier_id")), "carriers")
-    return lookup_key(clean, carriers, ["RUC", "RAZON_SOCIAL"], "carrier_id")
+    rows = clean if columns is None else clean.select("row_id", "RUC", "RAZON_SOCIAL", *columns)
+    return lookup_key(rows, carriers.frame, ["RUC", "RAZON_SOCIAL"],
+                      "carrier_id", may_broadcast(carriers.rows, carriers.frame.schema), CARRIER_TASKS)
+
+
+def dealt_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt out by ``columns`` over all shuffle partitions, which are not put together again.
+
+    For groups that rarely have two rows: grouping before the exchange would hold nearly every row of a file
+    split in memory and save nothing."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def rows_by_vehicle(rows: DataFrame, *also: str) -> DataFrame:
+    """The rows dealt out by cut date, ``also`` and vehicle. ``own`` tells rows without chassis number apart."""
+    own = F.when(F.col("N_CHASIS").isNull(), F.col("row_id"))
+    return dealt_out(rows.withColumn("own", own), "FECHA_CORTE", *also, "N_CHASIS", "own")
 
 
 def permits_expiring_soon(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,10 +52,10 @@ def permits_expiring_soon(spark: SparkSession, folder: str) -> DataFrame:
 
     A row without chassis number counts as a vehicle of its own. Permits without expiry or
     with an unreadable date are never listed."""
-    rows = carrier_rows(spark, folder).where("FECHA_CORTE is not null and VIGENCIA_HASTA is not null")
+    rows = carrier_rows(spark, folder, ("FECHA_CORTE", "VIGENCIA_HASTA", "N_CHASIS", "PLACA")).where(
+        "FECHA_CORTE is not null and VIGENCIA_HASTA is not null")
     latest = F.max(F.struct("VIGENCIA_HASTA", (-F.col("row_id")).alias("first"), "RAZON_SOCIAL", "PLACA"))
-    own = F.when(F.col("N_CHASIS").isNull(), F.col("row_id"))
-    vehicles = rows.groupBy("FECHA_CORTE", "carrier_id", "N_CHASIS", own.alias("own")).agg(latest.alias("permit"))
+    vehicles = rows_by_vehicle(rows, "carrier_id").groupBy("FECHA_CORTE", "carrier_id", "N_CHASIS", "own").agg(latest.alias("permit"))
     days = F.datediff("permit.VIGENCIA_HASTA", "FECHA_CORTE").cast("long")
     return vehicles.where(days.between(1, EXPIRY_DAYS)).select(
         (-F.col("permit.first")).alias("row_id"), "FECHA_CORTE", "carrier_id", "permit.RAZON_SOCIAL", "permit.PLACA",

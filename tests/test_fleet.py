@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs import fleet, permits
 
@@ -42,6 +43,26 @@ def test_fleet_reports(spark, folder):
     assert len(got) == len(turnover)
 
 
+def test_rows_of_one_company_are_shared_by_tasks(spark, data_root, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    want = {(r.row_id, r.carrier_id) for r in fleet.carrier_rows(spark, folder).collect()}
+    monkeypatch.setattr(fleet, "may_broadcast", lambda *_: False)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = fleet.carrier_rows(spark, folder).select("row_id", "carrier_id", "RUC", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.row_id, r.carrier_id) for r in got} == want and len(got) == len(want)
+    tasks = defaultdict(list)
+    for r in got:
+        tasks[r.RUC].append(r.task)
+    assert len(set(max(tasks.values(), key=len))) > 1
+
+
 def test_fleet_survival(spark, folder):
     seen, first = defaultdict(set), {}
     for r in sorted(permits.clean_rows(spark, folder).collect(), key=lambda r: r.row_id):
