@@ -64,20 +64,21 @@ def permits_expiring_soon(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and pair of consecutive cut dates: vehicles that joined, left and stayed."""
-    fleet = stage(carrier_rows(spark, folder).where("FECHA_CORTE is not null and N_CHASIS is not null").select(
-        "carrier_id", "N_CHASIS", F.col("FECHA_CORTE").alias("cut")).distinct(), "fleets")
-    by_date = Window.orderBy("cut")
-    dates = fleet.select("cut").distinct().select(  # calendar days: a few thousand at most
-        F.col("cut").alias("_cut"), F.lag("cut").over(by_date).alias("before"), F.lead("cut").over(by_date).alias("after"))
-    pairs = F.array(F.struct(F.col("before").alias("from_cut"), F.col("cut").alias("to_cut"), F.lit(False).alias("at_from")),
-                    F.struct(F.col("cut").alias("from_cut"), F.col("after").alias("to_cut"), F.lit(True).alias("at_from")))
-    seen = fleet.join(F.broadcast(dates), F.col("cut") == F.col("_cut")).select(
-        "carrier_id", "N_CHASIS", F.inline(pairs)).where("from_cut is not null and to_cut is not null")
-    vehicles = seen.groupBy("carrier_id", "from_cut", "to_cut", "N_CHASIS").agg(
-        F.bool_or("at_from").alias("was"), F.bool_or(~F.col("at_from")).alias("is"))
-    return vehicles.groupBy("carrier_id", "from_cut", "to_cut").agg(
-        F.count_if(~F.col("was")).alias("joined"), F.count_if(~F.col("is")).alias("departed"),
-        F.count_if(F.col("was") & F.col("is")).alias("stayed"))
+    listed = "FECHA_CORTE is not null and N_CHASIS is not null"
+    fleet = dealt_out(carrier_rows(spark, folder, ("FECHA_CORTE", "N_CHASIS")).where(listed).select(
+        "carrier_id", "N_CHASIS", F.col("FECHA_CORTE").alias("cut")), "carrier_id", "N_CHASIS").distinct()
+    by_date, of_vehicle = Window.orderBy("cut"), Window.partitionBy("carrier_id", "N_CHASIS").orderBy("cut")
+    dates = clean_rows(spark, folder).where(listed).select(F.col("FECHA_CORTE").alias("cut")).distinct().select(
+        F.col("cut").alias("_cut"),  # calendar days: a few thousand at most
+        F.lag("cut").over(by_date).alias("before"), F.lead("cut").over(by_date).alias("after"))
+    seen = fleet.select("*", F.lag("cut").over(of_vehicle).alias("last"), F.lead("cut").over(of_vehicle).alias("next")).join(
+        F.broadcast(dates), F.col("cut") == F.col("_cut"))
+    was, stays = F.col("last").eqNullSafe(F.col("before")), F.col("next").eqNullSafe(F.col("after"))
+    none = F.lit(False)
+    pairs = F.array(*[F.struct(*[c.alias(n) for c, n in zip(pair, ("from_cut", "to_cut", "joined", "departed", "stayed"), strict=True)])
+                      for pair in ((F.col("before"), F.col("cut"), ~was, none, was), (F.col("cut"), F.col("after"), none, ~stays, none))])
+    return seen.select("carrier_id", F.inline(pairs)).where("from_cut is not null and to_cut is not null").groupBy(
+        "carrier_id", "from_cut", "to_cut").agg(*[F.count_if(n).alias(n) for n in ("joined", "departed", "stayed")])
 
 
 def fleet_survival(spark: SparkSession, folder: str) -> DataFrame:
