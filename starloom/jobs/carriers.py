@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.normalize import normalize_tax_id
-from starloom.jobs.fleet import carrier_rows
+from starloom.jobs.fleet import carrier_rows, rows_by_vehicle
 from starloom.jobs.identity import company_clusters
 from starloom.jobs.permits import star
 from starloom.plans.freight import FREIGHT_MODEL
@@ -53,9 +53,8 @@ def freight_market_report(spark: SparkSession, folder: str) -> DataFrame:
 
     A vehicle is a chassis number, counted once per cut date with the values of its first row there; a
     row without one counts as a vehicle of its own."""
-    rows = carrier_rows(spark, folder).where("FECHA_CORTE is not null")
-    own = F.when(F.col("N_CHASIS").isNull(), F.col("row_id"))
-    vehicles = rows.groupBy("FECHA_CORTE", "N_CHASIS", own.alias("own")).agg(
+    rows = carrier_rows(spark, folder, ("FECHA_CORTE", "N_CHASIS", "CLASE", "CARGA_UTIL", "ANIO_FAB")).where("FECHA_CORTE is not null")
+    vehicles = rows_by_vehicle(rows).groupBy("FECHA_CORTE", "N_CHASIS", "own").agg(
         F.min(F.struct("row_id", "CLASE", "carrier_id", "CARGA_UTIL", "ANIO_FAB")).alias("first")).select("FECHA_CORTE", "first.*")
     age = F.year("FECHA_CORTE") - F.col("ANIO_FAB")
     # Summed per carrier first, so that no task sees all vehicles of a large class.
