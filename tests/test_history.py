@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starloom.jobs import carriers, fleet, history, permits
+from starloom.operators.dependencies import search_determinants
 from starloom.operators.difference import count_differences
 from starloom.operators.history import attribute_history
 
@@ -119,3 +120,17 @@ def test_vehicle_key_discovery(spark, folder):
     got = history.vehicle_key_discovery(spark, folder).collect()
     assert {tuple(r) for r in got} == {(",".join(columns[i] for i in some), columns[d], n) for (some, d), n in want.items()}
     assert len(got) == len(want) > 0
+
+
+def test_determinants_are_searched_from_both_ends():
+    asked = []
+
+    def exceptions(tried):
+        # Only the column "a" determines anything: every other.
+        asked.extend(tried)
+        return [0 if "a" in some else 9 for some, _ in tried]
+
+    found = search_determinants("abcdefg", exceptions, 5)
+    assert found == [(("a",), c, 0) for c in "bcdefg"]
+    # 42 single columns, then for each column the set of all that are left.
+    assert len(asked) == len(set(asked)) == 42 + 7
