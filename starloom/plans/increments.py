@@ -47,13 +47,13 @@ def write_members(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarMod
     first appearance. Returns the written folders by table, and every dimension with its new members."""
     def add_members(spec: DimensionSpec) -> tuple[str | None, DataFrame]:
         existing = warehouse.read(spec.name, as_of)
-        members = new_members(clean, spec, existing, model.order_col)
-        highest = existing.agg(F.max(spec.id_col)).first()[0] or 0
-        # A batch's few new members are cheap to find twice: for their ranks and for the offsets of these.
-        keyed = surrogate_keys(members, "_local", "first_row", staged=False).withColumn(spec.id_col, F.col("_local") + F.lit(highest))
-        folder, rows = warehouse.write(spec.name, keyed.select(*spec.output_columns(clean.columns)))
-        if not rows:
+        # Staged, as they feed both their ranks and the offsets of these: the table is searched for them once.
+        new = stage_table(new_members(clean, spec, existing, model.order_col), f"new_{spec.name}")
+        if not new.rows:
             return None, existing
+        highest = existing.agg(F.max(spec.id_col)).first()[0] or 0
+        keyed = surrogate_keys(new.frame, "_local", "first_row", staged=False).withColumn(spec.id_col, F.col("_local") + F.lit(highest))
+        folder, _ = warehouse.write(spec.name, keyed.select(*spec.output_columns(clean.columns)))
         return folder, existing.unionByName(existing.sparkSession.read.schema(existing.schema).parquet(
             f"{warehouse.root}/_data/{folder}"))
 
