@@ -13,9 +13,11 @@ RECORD = (*(c for columns in NATURAL_KEYS.values() for c in columns), "PERMISO_O
 
 def fact_records(warehouse, also: tuple[str, ...] = ()) -> DataFrame:
     """The fact's rows with their natural keys, read through the dimension keys, behind the columns ``also``.
-    Dimensions are joined without a hint: Spark broadcasts those that it measures to be small."""
+    Dimensions are joined without a hint: Spark broadcasts those that it measures to be small. Those
+    with the widest texts come last, as a join that shuffles the rows carries what was joined before."""
     rows = warehouse.read(FREIGHT_MODEL.fact_name)
-    for table, columns in NATURAL_KEYS.items():
+    for table in ("DIM_TIEMPO", "DIM_VEHICULO", "DIM_EMPRESA", "DIM_COMBUSTIBLE"):
+        columns = NATURAL_KEYS[table]
         key = FREIGHT_MODEL.dimension(table).id_col
         rows = rows.join(warehouse.read(table).select(key, *columns), key, "left")
     return rows.select(*also, *RECORD)
