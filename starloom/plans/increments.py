@@ -40,47 +40,53 @@ def new_members(batch_clean: DataFrame, spec: DimensionSpec, existing: DataFrame
 
 
 def write_members(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarModel = FREIGHT_MODEL,
-                  as_of: int | None = None) -> tuple[dict[str, str], dict[str, DataFrame]]:
+                  as_of: int | None = None) -> tuple[dict[str, str], dict[str, DataFrame], dict[str, bool]]:
     """Write the members that ``clean`` adds to the dimensions as of a version, unseen by readers.
 
     Members keep their keys and attributes; new ones continue their table's numbering in order of
-    first appearance. Returns the written folders by table, and every dimension with its new members."""
-    def add_members(spec: DimensionSpec) -> tuple[str | None, DataFrame]:
+    first appearance. Returns the written folders by table, every dimension with its new members, and
+    whether it may be broadcast: the fact then looks it up first and shuffles fewer columns for the others."""
+    def add_members(spec: DimensionSpec) -> tuple[str | None, DataFrame, bool]:
         existing = warehouse.read(spec.name, as_of)
         # Staged, as they feed both their ranks and the offsets of these: the table is searched for them once.
         new = stage_table(new_members(clean, spec, existing, model.order_col), f"new_{spec.name}")
-        if not new.rows:
-            return None, existing
         highest = existing.agg(F.max(spec.id_col)).first()[0] or 0
+        small = may_broadcast(highest + new.rows, existing.schema)
+        if not new.rows:
+            return None, existing, small
         keyed = surrogate_keys(new.frame, "_local", "first_row", staged=False).withColumn(spec.id_col, F.col("_local") + F.lit(highest))
         folder, _ = warehouse.write(spec.name, keyed.select(*spec.output_columns(clean.columns)))
         return folder, existing.unionByName(existing.sparkSession.read.schema(existing.schema).parquet(
-            f"{warehouse.root}/_data/{folder}"))
+            f"{warehouse.root}/_data/{folder}")), small
 
     with ThreadPoolExecutor(max_workers=len(model.dimensions)) as pool:
         done = dict(zip([s.name for s in model.dimensions], pool.map(add_members, model.dimensions), strict=True))
-    return ({name: folder for name, (folder, _) in done.items() if folder},
-            {name: dim for name, (_, dim) in done.items()})
+    return ({name: folder for name, (folder, _, _) in done.items() if folder},
+            {name: dim for name, (_, dim, _) in done.items()}, {name: small for name, (_, _, small) in done.items()})
 
 
 def write_increment(clean: DataFrame, warehouse: SnapshotWarehouse, model: StarModel = FREIGHT_MODEL,
                     as_of: int | None = None) -> dict[str, str]:
     """Write what ``clean`` adds to the star as of a version, unseen by readers: table -> folder.
     The fact gets one row per row."""
-    folders, dimensions = write_members(clean, warehouse, model, as_of)
-    return folders | {model.fact_name: warehouse.write(model.fact_name, build_fact(clean, dimensions, model))[0]}
+    folders, dimensions, small = write_members(clean, warehouse, model, as_of)
+    return folders | {model.fact_name: warehouse.write(model.fact_name, build_fact(clean, dimensions, model, small))[0]}
 
 
 def _publish_once(warehouse: SnapshotWarehouse, run_id: str, write: Callable[[int], dict[str, str]],
                   replace: tuple[str, ...] = ()) -> int:
-    """Publish what ``write`` makes of the newest version, unless run ``run_id`` was published before."""
-    while (version := warehouse.version_of(run_id)) is None:
-        base = warehouse.latest()
-        try:
-            return warehouse.publish_load(write(base), run_id, based_on=base, replace=replace)
-        except ConflictError:
-            continue
-    return version
+    """Publish what ``write`` makes of the newest version, unless run ``run_id`` was published before.
+
+    Loads through one warehouse object take turns, so none is computed in vain: each uses the whole cluster
+    anyway. Only a load from elsewhere can still make this one start anew."""
+    with warehouse.turn:
+        while (version := warehouse.version_of(run_id)) is None:
+            base = warehouse.latest()
+            try:
+                return warehouse.publish_load(write(base), run_id, based_on=base, replace=replace)
+            except ConflictError:
+                continue
+        return version
 
 
 def load_increment(clean: DataFrame, warehouse: SnapshotWarehouse, run_id: str,
@@ -100,12 +106,12 @@ def replace_rows(old: DataFrame, new: DataFrame, warehouse: SnapshotWarehouse, r
     equal rows from elsewhere stay. Members keep their keys, also those that no fact row uses any more. A run
     that was published before changes nothing."""
     def write(base: int) -> dict[str, str]:
-        folders, dimensions = write_members(new, warehouse, model, base)
+        folders, dimensions, small = write_members(new, warehouse, model, base)
         columns = list(model.fact_columns)
         # One count per distinct row, added up before the shuffle, however often a row occurs.
         signed = (warehouse.read(model.fact_name, base).select(*columns, F.lit(1).alias("_n"))
-                  .unionByName(build_fact(old, dimensions, model).select(*columns, F.lit(-1).alias("_n")))
-                  .unionByName(build_fact(new, dimensions, model).select(*columns, F.lit(1).alias("_n"))))
+                  .unionByName(build_fact(old, dimensions, model, small).select(*columns, F.lit(-1).alias("_n")))
+                  .unionByName(build_fact(new, dimensions, model, small).select(*columns, F.lit(1).alias("_n"))))
         left = signed.groupBy(*columns).agg(F.sum("_n").cast("int").alias("_n")).where("_n > 0")
         fact = left.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*columns)
         return folders | {model.fact_name: warehouse.write(model.fact_name, fact)[0]}
