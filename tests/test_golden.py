@@ -216,3 +216,32 @@ def test_salted_shuffle_lookups_give_the_same_fact(spark, star):
     salted = stage(spark, raw, max_broadcast_rows=0, salt=4)["HECHO_VEHICULO_CARGA"].frame
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert salted.count() == 21
+
+
+def test_small_dimensions_are_known_to_the_fact(spark, scratch, monkeypatch):
+    """Loads that add to a star tell which dimensions may be broadcast, so these are looked up before any shuffle."""
+    from starloom.plans import increments
+    from starloom.plans.etl import small_tables, stage_dimensions
+    from starloom.plans.freight import FREIGHT_MODEL
+    from starloom.plans.star import clean_extract, star_table_schemas
+    from starloom.sinks.snapshots import SnapshotWarehouse
+    from starloom.sinks.warehouse import FolderWarehouse
+    from starloom.streaming import permits
+
+    names = [s.name for s in FREIGHT_MODEL.dimensions]
+    raw = spark.createDataFrame(ROWS, COLUMNS)
+    clean, told = clean_extract(raw), []
+    for module in (increments, permits):
+        build = module.build_fact
+        monkeypatch.setattr(module, "build_fact", lambda *given, build=build: told.append(given[3]) or build(*given))
+    warehouse = SnapshotWarehouse(spark, f"{scratch}/snapshots")
+    warehouse.create_tables(star_table_schemas(clean.schema))
+    increments.load_increment(clean, warehouse, "first")
+    raw.write.parquet(f"{scratch}/landing")
+    rows = permits.permit_row_stream(spark, f"{scratch}/landing", raw.schema, None)
+    permits.append_star_incrementally(rows, FolderWarehouse(spark, f"{scratch}/star"), f"{scratch}/progress",
+                                      available_now=True).awaitTermination()
+    assert told == [dict.fromkeys(names, True)] * 2
+    staged = stage_dimensions(spark, clean)
+    assert list(staged) == names and small_tables(staged) == dict.fromkeys(names, True)
+    assert not any(small_tables(staged, max_rows=0).values())
